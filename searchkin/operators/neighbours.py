@@ -29,6 +29,7 @@ shuffle.
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Sequence
 
@@ -38,6 +39,8 @@ from pyspark.sql import functions as F
 from searchkin.functions.vectors import DIM, axis, distance, is_valid_vector, vector_key
 from searchkin.session import cut_lineage
 
+log = logging.getLogger(__name__)
+
 # Slack added to every cell bound so floating-point rounding can never drop a pair.
 EPS = 1e-9
 # Unresolved probe copies are broadcast to the point scan below this many rows.
@@ -77,70 +80,104 @@ def distinct_vectors(points: DataFrame, keep_ids: int, id_col: str = "user_id",
 
 
 def _extent(keys: DataFrame, dim: int):
+    """Count, per-axis bounds and per-axis standard deviation of the keys."""
     aggs = [F.count(F.lit(1)).alias("n")]
     for i in range(dim):
-        aggs += [F.min(axis("key", i)).alias(f"lo{i}"), F.max(axis("key", i)).alias(f"hi{i}")]
+        aggs += [F.min(axis("key", i)).alias(f"lo{i}"), F.max(axis("key", i)).alias(f"hi{i}"),
+                 F.stddev_pop(axis("key", i)).alias(f"sd{i}")]
     row = keys.agg(*aggs).first()
     n = int(row["n"])
     if n == 0:
-        return 0, [0.0] * dim, [0.0] * dim
-    return n, [float(row[f"lo{i}"]) for i in range(dim)], [float(row[f"hi{i}"]) for i in range(dim)]
+        return 0, [0.0] * dim, [0.0] * dim, [0.0] * dim
+
+    def pick(name: str) -> list[float]:
+        return [float(row[f"{name}{i}"] or 0.0) for i in range(dim)]
+
+    return n, pick("lo"), pick("hi"), pick("sd")
 
 
-def first_cell_width(n: int, lo: list[float], hi: list[float], k: int, dim: int) -> float:
-    """Cell width whose certified ball would hold about ``k`` points if uniform."""
-    spans = [max(h - l, 1e-12) for l, h in zip(lo, hi)]
-    volume = math.prod(spans)
+def first_cell_width(n: int, spread: list[float], k: int, dim: int) -> float:
+    """Cell width whose certified ball would hold about ``k`` points.
+
+    Models the keys as a Gaussian cloud with the measured per-axis spread
+    (its effective volume is ``(2 pi e)^(dim/2)`` times the product of the
+    deviations), which outliers cannot inflate the way a bounding box would.
+    Only the number of rounds depends on it, never the result.
+    """
+    spread = [max(x, 1e-12) for x in spread]
+    volume = (2 * math.pi * math.e) ** (dim / 2) * math.prod(spread)
     ball = UNIT_BALL_6 if dim == 6 else math.pi ** (dim / 2) / math.gamma(dim / 2 + 1)
     radius = (k * volume / (max(n, 1) * ball)) ** (1.0 / dim)
     return max(2.0 * radius, 1e-12)
 
 
-def _point_cells(keys: DataFrame, width: float, dim: int) -> DataFrame:
-    return keys.select("*", *[F.floor(axis("key", i) / F.lit(width)).alias(f"c{i}") for i in range(dim)])
+def _point_cells(keys: DataFrame, width, dim: int) -> DataFrame:
+    w = width if isinstance(width, Column) else F.lit(width)
+    return keys.select("*", *[F.floor(axis("key", i) / w).alias(f"c{i}") for i in range(dim)])
 
 
-def _probe_block(probes: DataFrame, width: float, dim: int) -> DataFrame:
-    """Copies of each probe for its 2^dim nearer-side cells, with ``r_cert``."""
-    w = F.lit(width)
-    df = probes
+def _probe_frame(probes: DataFrame, width: Column, lo: list[float], hi: list[float],
+                 dim: int) -> DataFrame:
+    """Per probe: its cell, nearer-side steps, ``r_cert`` and ``_covers``.
+
+    ``r_cert`` is the distance the probe's 2^dim block certifies: the smallest
+    margin between the probe and the block's faces, less a rounding slack.
+    ``_covers`` tells whether the block holds the keys' whole bounding box.
+    """
+    df = probes.withColumn("_w", width)
+    w = F.col("_w")
     margins = []
+    covers = F.lit(True)
     for i in range(dim):
-        x = axis("pvec", i)
-        c = F.floor(x / w)
-        off = x - c * w
-        step = F.when(off < w / 2, F.lit(-1)).otherwise(F.lit(1))
-        low = F.least(c, c + step)
-        df = df.withColumn(f"_c{i}", c).withColumn(f"_s{i}", step).withColumn(f"_low{i}", low)
-        margins.append(F.least(x - F.col(f"_low{i}") * w, (F.col(f"_low{i}") + 2) * w - x))
+        df = df.withColumn(f"_x{i}", axis("pvec", i))
+        x = F.col(f"_x{i}")
+        df = df.withColumn(f"_c{i}", F.floor(x / w))
+        c = F.col(f"_c{i}")
+        step = F.when(x - c * w < w / 2, F.lit(-1)).otherwise(F.lit(1))
+        df = df.withColumn(f"_s{i}", step).withColumn(f"_low{i}", F.least(c, c + F.col(f"_s{i}")))
+        low = F.col(f"_low{i}")
+        margins.append(F.least(x - low * w, (low + 2) * w - x))
+        covers = covers & (low * w < F.lit(lo[i]) - F.lit(EPS)) & ((low + 2) * w > F.lit(hi[i]) + F.lit(EPS))
     nearest_edge = F.least(*margins) if len(margins) > 1 else margins[0]
-    df = df.withColumn("r_cert", nearest_edge - F.lit(EPS) * w)
+    return df.withColumn("r_cert", nearest_edge - F.lit(EPS) * w).withColumn("_covers", covers)
+
+
+def _block_copies(frame: DataFrame, dim: int) -> DataFrame:
+    """One row per probe and cell of its 2^dim block."""
+    df = frame
     for i in range(dim):
         df = df.withColumn(f"c{i}", F.explode(F.array(F.col(f"_c{i}"), F.col(f"_c{i}") + F.col(f"_s{i}"))))
     return df
 
 
-def _covers(probes: DataFrame, width: float, lo: list[float], hi: list[float], dim: int) -> Column:
-    """True when a probe's block contains every point of the data's bounding box."""
-    cond = F.lit(True)
-    for i in range(dim):
-        low = F.col(f"_low{i}") * F.lit(width)
-        high = (F.col(f"_low{i}") + 2) * F.lit(width)
-        cond = cond & (low < F.lit(lo[i]) - F.lit(EPS)) & (high > F.lit(hi[i]) + F.lit(EPS))
-    return cond
+def _reach_level(lo: list[float], hi: list[float], w0: float, dim: int) -> Column:
+    """Smallest level whose block around the probe reaches the bounding box."""
+    gaps = [F.greatest(F.lit(lo[i]) - axis("pvec", i), axis("pvec", i) - F.lit(hi[i]), F.lit(0.0))
+            for i in range(dim)]
+    gap = F.greatest(*gaps) if len(gaps) > 1 else gaps[0]
+    return F.coalesce(F.ceil(F.log2(F.lit(2.0) * gap / F.lit(w0))), F.lit(0))
 
 
 def nearest_keys(probes: DataFrame, keys: DataFrame, k: int,
                  partition_cols: Sequence[str] = (), dim: int = DIM,
-                 exact: bool = True, max_levels: int = 64) -> DataFrame:
+                 exact: bool = True, max_rounds: int = 64) -> DataFrame:
     """Exact ``k`` nearest keys per probe, ranked by ``(distance, tie)``.
 
     ``probes``: ``pid, pvec`` plus ``partition_cols``. ``keys``: ``key`` (a
     valid vector), ``tie`` (unique) plus ``partition_cols``; only keys of the
     probe's partition count. Returns ``pid, key, tie, distance, rank``.
 
-    With ``exact=False`` a probe stops at the first round that finds it any
-    candidate, and its best candidates so far are returned (fast, approximate).
+    Each probe has its own cell level (width ``w0 * 2^level``). Only
+    candidates strictly inside the probe's certified radius are ranked: every
+    key that close lies in the searched block, so a probe with ``k`` of them
+    has its exact answer, and the ranking never sorts the block's far corners.
+    A probe with fewer moves to the next doubling, or at once to the level at
+    which its block reaches the data; a probe whose block holds every key is
+    final with all of them. One round joins every pending probe at its own
+    level, so rounds stay few whatever the spread.
+
+    With ``exact=False`` a probe is final at the first round that finds it any
+    candidate and keeps the best of those (fast, approximate).
     """
     part = list(partition_cols)
     empty = probes.select("pid", F.lit(None).cast("array<double>").alias("key"),
@@ -150,40 +187,52 @@ def nearest_keys(probes: DataFrame, keys: DataFrame, k: int,
     if k <= 0:
         return empty.limit(0)
     keys = cut_lineage(keys.select(*part, "key", "tie"))
-    n, lo, hi = _extent(keys, dim)
+    n, lo, hi, sd = _extent(keys, dim)
     if n == 0:
         return empty.limit(0)
-    width = first_cell_width(n, lo, hi, k, dim)
-    pending = cut_lineage(probes.select(*part, "pid", "pvec"))
+    w0 = first_cell_width(n, sd, k, dim)
+    slices = int(probes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    pending = (probes.select(*part, "pid", "pvec")
+               .withColumn("level", F.greatest(F.lit(0), _reach_level(lo, hi, w0, dim)).cast("int"))
+               .repartition(slices, "pid"))
     results = []
-    for _ in range(max_levels):
-        block = _probe_block(pending, width, dim)
-        block = block.withColumn("_covers", _covers(block, width, lo, hi, dim))
-        n_copies = block.count()
-        if n_copies == 0:
+    for _ in range(max_rounds):
+        counts = {int(r.level): int(r["count"]) for r in pending.groupBy("level").count().collect()}
+        if not counts:
             break
-        cells = _point_cells(keys, width, dim)
-        side = F.broadcast(block) if n_copies <= BROADCAST_ROWS else block
-        pairs = (cells.join(side, [*part, *_cells("c", dim)])
-                 .select("pid", "key", "tie", "r_cert", "_covers",
-                         distance("pvec", "key", "l2", dim).alias("distance")))
-        rank = F.row_number().over(Window.partitionBy("pid").orderBy("distance", "tie"))
-        top = pairs.withColumn("rank", rank).filter(F.col("rank") <= k)
-        summary = top.groupBy("pid").agg(F.count(F.lit(1)).alias("got"),
-                                         F.max("distance").alias("dk"),
-                                         F.first("r_cert").alias("r_cert"),
-                                         F.first("_covers").alias("_covers"))
-        if exact:
-            ok = (F.col("_covers") | ((F.col("got") == k) & (F.col("dk") < F.col("r_cert"))))
+        levels = sorted(counts)
+        n_copies = sum(counts.values()) * 2 ** dim
+        log.info("nearest_keys round: levels %s, %d probe copies, first width %.3g", levels, n_copies, w0)
+        frame = _probe_frame(pending, F.lit(w0) * F.pow(F.lit(2.0), F.col("level")), lo, hi, dim)
+        block = _block_copies(frame, dim)
+        leveled = keys.withColumn("level", F.explode(F.array(*[F.lit(x) for x in levels])))
+        cells = _point_cells(leveled, F.lit(w0) * F.pow(F.lit(2.0), F.col("level")), dim)
+        on = [*part, "level", *_cells("c", dim)]
+        if n * len(levels) <= BROADCAST_ROWS:
+            # Probe copies stay partitioned by probe, so ranking needs no shuffle.
+            joined = block.join(F.broadcast(cells), on)
+        elif n_copies <= BROADCAST_ROWS:
+            joined = cells.join(F.broadcast(block), on)
         else:
-            ok = F.col("got") > 0
-        top = cut_lineage(top.join(summary.filter(ok).select("pid"), "pid", "left_semi")
-                          .select("pid", "key", "tie", "distance", F.col("rank").cast("int")))
-        results.append(top)
-        pending = cut_lineage(pending.join(top.select("pid").distinct(), "pid", "left_anti"))
-        if pending.limit(1).count() == 0:
-            break
-        width *= 2.0
+            joined = block.join(cells, on)
+        pairs = joined.select("pid", "key", "tie", "r_cert", "_covers",
+                              distance("pvec", "key", "l2", dim).alias("distance"))
+        if exact:
+            # Only candidates inside the certified ball can be final answers.
+            pairs = pairs.filter((F.col("distance") < F.col("r_cert")) | F.col("_covers"))
+        rank = F.row_number().over(Window.partitionBy("pid").orderBy("distance", "tie"))
+        top = cut_lineage(pairs.withColumn("rank", rank.cast("int")).filter(F.col("rank") <= k)
+                          .select("pid", "key", "tie", "distance", "rank"))
+        got = top.groupBy("pid").agg(F.count(F.lit(1)).alias("got"))
+        n_got = F.coalesce(F.col("got"), F.lit(0))
+        ok = F.col("_covers") | ((n_got == k) if exact else (n_got > 0))
+        state = cut_lineage(frame.select(*part, "pid", "pvec", "level", "_covers")
+                            .join(got, "pid", "left").withColumn("_ok", ok))
+        results.append(top.join(state.filter("_ok").select("pid"), "pid", "left_semi"))
+        nxt = F.greatest(F.col("level") + 1, _reach_level(lo, hi, w0, dim))
+        pending = (state.filter(~F.col("_ok"))
+                   .select(*part, "pid", "pvec", nxt.cast("int").alias("level"))
+                   .repartition(slices, "pid"))
     if not results:
         return empty.limit(0)
     out = results[0]
@@ -278,7 +327,7 @@ def within_pairs(probes: DataFrame, keys: DataFrame, reach: float, keep: Column,
         return probes.sparkSession.createDataFrame([], "pid string, key array<double>, distance double")
     width = max(2.0 * reach, 1e-12)
     span = _probe_span(probes.select(*part, "pid", "pvec"), reach, width, dim)
-    cells = _point_cells(keys.select(*part, "key"), width, dim)
+    cells = _point_cells(keys.select(*part, "key"), F.lit(width), dim)
     pairs = cells.join(span, [*part, *_cells("c", dim)])
     cols = ["pid", "key"] + ([measure.alias("distance")] if measure is not None else [])
     return pairs.filter(keep).select(*cols)

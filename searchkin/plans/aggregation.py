@@ -187,3 +187,7 @@ def keyword_aggregation_resume(spark: SparkSession, data_dir: str,
         finished = run_resumable_aggregation(spark, source, out)
     return read_resumable_output(spark, out)
 
+
+
+if __name__ == "__main__":
+    raise SystemExit(main())

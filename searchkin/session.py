@@ -59,10 +59,13 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
 
 
 def cut_lineage(df):
-    """Materialise ``df`` in the checkpoint folder and return the reloaded plan.
+    """Write ``df`` as Parquet below the checkpoint folder and read it back.
 
     Used between the rounds of iterative jobs so plans stay short and a lost
-    executor costs one round, not the whole history.
+    executor costs one round, not the whole history. Writing a table runs the
+    plan once (an eager ``checkpoint()`` of an uncached plan runs it twice).
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = new_work_dir(spark, "cut")
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
