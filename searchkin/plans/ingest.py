@@ -155,3 +155,32 @@ def profile_refresh_merge(spark: SparkSession, data_dir: str, table_dir: str | N
                               read_table(spark, data_dir, "search_log"))
     version = versioned.publish(merged, path)
     return versioned.read_version(spark, path, version)
+
+
+INGEST_SEARCH_LOG_SQL = """
+SELECT DISTINCT record_id, split_part(line, chr(9), 1) AS user_id, split_part(line, chr(9), 2) AS query,
+       logged_at, ingested_at, CAST(timezone('UTC', logged_at) AS DATE) AS event_date
+FROM search_log
+WHERE position(chr(9) IN line) > 0 AND split_part(line, chr(9), 1) <> '' AND split_part(line, chr(9), 2) <> ''
+"""
+
+PROFILE_REFRESH_MERGE_SQL = """
+WITH prof AS (
+  SELECT line_id, split_part(line, chr(9), 1) AS user_id,
+         list_filter(string_split(substr(line, position(chr(9) IN line) + 1), ' '), lambda t: t <> '') AS kws
+  FROM profile_lines WHERE position(chr(9) IN line) > 0),
+old AS (SELECT user_id, arg_max(kws, line_id) AS kws FROM prof GROUP BY user_id),
+good AS (
+  SELECT record_id, split_part(line, chr(9), 1) AS user_id, split_part(line, chr(9), 2) AS query
+  FROM search_log
+  WHERE position(chr(9) IN line) > 0 AND split_part(line, chr(9), 1) <> ''
+    AND split_part(line, chr(9), 2) <> '' AND position(' ' IN split_part(line, chr(9), 2)) = 0),
+pairs AS (SELECT user_id, query, min(record_id) AS first_seq FROM good GROUP BY user_id, query),
+fresh AS (SELECT p.* FROM pairs p LEFT JOIN old o ON o.user_id = p.user_id
+          WHERE o.kws IS NULL OR NOT list_contains(o.kws, p.query)),
+new AS (SELECT user_id, list(query ORDER BY first_seq) AS new FROM fresh GROUP BY user_id)
+SELECT coalesce(o.user_id, n.user_id) AS user_id,
+       list_concat(coalesce(o.kws, []::VARCHAR[]), coalesce(n.new, []::VARCHAR[])) AS keywords,
+       coalesce(len(n.new), 0)::INTEGER AS n_new
+FROM old o FULL OUTER JOIN new n ON o.user_id = n.user_id
+"""
