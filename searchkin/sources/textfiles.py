@@ -23,10 +23,13 @@ from pyspark.sql import functions as F
 from searchkin.functions.text import TAB, profile_keywords, profile_user
 from searchkin.functions.vectors import DIM, is_valid_vector
 
-# A well-formed assignment line: id without spaces, bracketed numbers, cluster.
-ASSIGNMENT_LINE = r"^([^ ]+) \[([^ \]]*)\] (-?[0-9]+)$"
 # One number of an assignment line: decimal with an optional exponent.
-DECIMAL = r"^-?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][-+]?[0-9]+)?$"
+NUMBER = r"-?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][-+]?[0-9]+)?"
+
+
+def assignment_line_pattern(dim: int = DIM) -> str:
+    """A well-formed assignment line: id without spaces, ``dim`` numbers, cluster."""
+    return rf"^[^ ]+ \[{NUMBER}(?:,{NUMBER}){{{dim - 1}}}\] -?[0-9]+$"
 
 
 def read_profiles(lines: DataFrame) -> DataFrame:
@@ -106,28 +109,27 @@ def write_assignment_lines(points: DataFrame, path: str, dim: int = DIM) -> None
 def parse_assignment_lines(lines: DataFrame, dim: int = DIM) -> DataFrame:
     """Parse assignment lines; adds ``user_id, vector, cluster, reason``.
 
-    ``reason`` is null for a good line. Good means exactly the written form,
-    ``dim`` finite numbers and an integer cluster; raw row strings, lines
-    without a cluster, other counts of numbers and NaN are rejected.
+    ``reason`` is null for a good line. Good means exactly the written form
+    (one pattern checks the shape, the count of numbers and their syntax),
+    finite numbers and a cluster that fits an int; raw row strings, lines
+    without a cluster, other counts of numbers and NaN are rejected. Each
+    part is parsed once, so the plan stays small when the reject filter is
+    pushed down to the scan.
     """
-    line = F.col("line")
-    matched = line.rlike(ASSIGNMENT_LINE)
-    nums = F.split(F.regexp_extract(line, ASSIGNMENT_LINE, 2), ",", -1)
-    numbers_ok = F.size(nums) == dim
-    for i in range(dim):
-        numbers_ok = numbers_ok & F.coalesce(F.get(nums, i).rlike(DECIMAL), F.lit(False))
-    vector = F.array(*[F.get(nums, i).try_cast("double") for i in range(dim)])
-    cluster = F.regexp_extract(line, ASSIGNMENT_LINE, 3).try_cast("int")
+    shaped = F.col("line").rlike(assignment_line_pattern(dim))
+    fields = F.split(F.col("line"), " ", 3)
+    numbers = F.split(F.translate(F.get(fields, 1), "[]", ""), ",", -1)
+    vector = F.transform(numbers, lambda x: x.try_cast("double"))
+    finite = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != F.lit(float("inf"))))
     parsed = lines.select(
         "*",
-        F.when(matched, F.regexp_extract(line, ASSIGNMENT_LINE, 1)).alias("user_id"),
-        F.when(matched & numbers_ok, vector).alias("vector"),
-        F.when(matched, cluster).alias("cluster"))
-    reason = (F.when(~matched, F.lit("malformed"))
-              .when(~numbers_ok, F.lit("bad_numbers"))
-              .when(~is_valid_vector("vector", dim), F.lit("non_finite"))
-              .when(F.col("cluster").isNull(), F.lit("bad_cluster")))
-    return parsed.withColumn("reason", reason)
+        F.when(shaped, F.get(fields, 0)).alias("user_id"),
+        F.when(shaped, vector).alias("vector"),
+        F.when(shaped, F.get(fields, 2).try_cast("int")).alias("cluster"),
+        F.when(~shaped, F.lit("malformed"))
+        .when(~finite, F.lit("non_finite"))
+        .when(F.get(fields, 2).try_cast("int").isNull(), F.lit("bad_cluster")).alias("reason"))
+    return parsed
 
 
 def read_assignments(lines: DataFrame, dim: int = DIM) -> DataFrame:
