@@ -43,8 +43,15 @@ log = logging.getLogger(__name__)
 
 # Slack added to every cell bound so floating-point rounding can never drop a pair.
 EPS = 1e-9
-# Unresolved probe copies are broadcast to the point scan below this many rows.
-BROADCAST_ROWS = 2_000_000
+# Largest side the k-nearest search broadcasts, in bytes. Rows are counted
+# before each round and their size is bounded by the row layout, so the
+# broadcast never depends on Spark's size estimates.
+BROADCAST_BYTES = 64 * 1024 * 1024
+
+
+def _broadcast_rows(row_bytes: int) -> int:
+    """Rows of at most ``row_bytes`` that fit the broadcast budget."""
+    return BROADCAST_BYTES // max(row_bytes, 1)
 # Volume of the unit ball in 6 dimensions (pi^3 / 6), for the first cell width.
 UNIT_BALL_6 = math.pi ** 3 / 6
 
@@ -80,20 +87,20 @@ def distinct_vectors(points: DataFrame, keep_ids: int, id_col: str = "user_id",
 
 
 def _extent(keys: DataFrame, dim: int):
-    """Count, per-axis bounds and per-axis standard deviation of the keys."""
-    aggs = [F.count(F.lit(1)).alias("n")]
+    """Count, per-axis bounds and deviations of the keys, and the longest tie id."""
+    aggs = [F.count(F.lit(1)).alias("n"), F.max(F.octet_length(F.col("tie").cast("string"))).alias("tie_bytes")]
     for i in range(dim):
         aggs += [F.min(axis("key", i)).alias(f"lo{i}"), F.max(axis("key", i)).alias(f"hi{i}"),
                  F.stddev_pop(axis("key", i)).alias(f"sd{i}")]
     row = keys.agg(*aggs).first()
     n = int(row["n"])
     if n == 0:
-        return 0, [0.0] * dim, [0.0] * dim, [0.0] * dim
+        return 0, [0.0] * dim, [0.0] * dim, [0.0] * dim, 0
 
     def pick(name: str) -> list[float]:
         return [float(row[f"{name}{i}"] or 0.0) for i in range(dim)]
 
-    return n, pick("lo"), pick("hi"), pick("sd")
+    return n, pick("lo"), pick("hi"), pick("sd"), int(row["tie_bytes"] or 0)
 
 
 def first_cell_width(n: int, spread: list[float], k: int, dim: int) -> float:
@@ -104,7 +111,11 @@ def first_cell_width(n: int, spread: list[float], k: int, dim: int) -> float:
     deviations), which outliers cannot inflate the way a bounding box would.
     Only the number of rounds depends on it, never the result.
     """
-    spread = [max(x, 1e-12) for x in spread]
+    widest = max(spread) if spread else 0.0
+    if widest <= 0.0:
+        spread = [1.0] * dim
+    else:
+        spread = [max(x, 1e-3 * widest) for x in spread]
     volume = (2 * math.pi * math.e) ** (dim / 2) * math.prod(spread)
     ball = UNIT_BALL_6 if dim == 6 else math.pi ** (dim / 2) / math.gamma(dim / 2 + 1)
     radius = (k * volume / (max(n, 1) * ball)) ** (1.0 / dim)
@@ -187,7 +198,7 @@ def nearest_keys(probes: DataFrame, keys: DataFrame, k: int,
     if k <= 0:
         return empty.limit(0)
     keys = cut_lineage(keys.select(*part, "key", "tie"))
-    n, lo, hi, sd = _extent(keys, dim)
+    n, lo, hi, sd, id_bytes = _extent(keys, dim)
     if n == 0:
         return empty.limit(0)
     w0 = first_cell_width(n, sd, k, dim)
@@ -208,10 +219,12 @@ def nearest_keys(probes: DataFrame, keys: DataFrame, k: int,
         leveled = keys.withColumn("level", F.explode(F.array(*[F.lit(x) for x in levels])))
         cells = _point_cells(leveled, F.lit(w0) * F.pow(F.lit(2.0), F.col("level")), dim)
         on = [*part, "level", *_cells("c", dim)]
-        if n * len(levels) <= BROADCAST_ROWS:
+        # Row bounds: a key row holds its vector and cells (16 bytes an axis),
+        # a probe copy also its per-axis block fields; both hold an id.
+        if n * len(levels) <= _broadcast_rows(16 * dim + 64 + id_bytes):
             # Probe copies stay partitioned by probe, so ranking needs no shuffle.
             joined = block.join(F.broadcast(cells), on)
-        elif n_copies <= BROADCAST_ROWS:
+        elif n_copies <= _broadcast_rows(48 * dim + 64 + id_bytes):
             joined = cells.join(F.broadcast(block), on)
         else:
             joined = block.join(cells, on)
@@ -401,3 +414,22 @@ def radius_neighbour_counts(points: DataFrame, r: float, id_col: str = "user_id"
     users = points.filter(is_valid_vector("vector", dim)).select(id_col, vector_key("vector", dim).alias("key"))
     return users.join(counts, "key").select(id_col, F.col("n_within").cast("bigint"),
                                             F.col("n_same").cast("bigint"))
+
+
+def lookup_points(probes: DataFrame, points: DataFrame, id_col: str = "user_id",
+                  probe_id: str = "probe_id", dim: int = DIM) -> DataFrame:
+    """Points stored at exactly each valid probe's vector, or one null row.
+
+    Matches are an equi-join on the ``-0.0``-safe vector; probes without a
+    match come from an anti-join against the distinct stored keys, so a hot
+    vector is collapsed before it meets the probes.
+    """
+    pr = probes.filter(is_valid_vector("vector", dim)).select(
+        probe_id, vector_key("vector", dim).alias("key"))
+    pts = points.filter(is_valid_vector("vector", dim)).select(
+        id_col, "cluster", vector_key("vector", dim).alias("key"))
+    hits = pr.join(pts, "key").select(probe_id, id_col, "cluster")
+    misses = (pr.join(pts.select("key").distinct(), "key", "left_anti")
+              .select(probe_id, F.lit(None).cast("string").alias(id_col),
+                      F.lit(None).cast("int").alias("cluster")))
+    return hits.unionByName(misses)

@@ -48,6 +48,18 @@ def radius_search(points: DataFrame, probe, r: float, metric: str = "l2",
             .filter(F.col("distance") < F.lit(float(r))))
 
 
+def radius_search_l2(points: DataFrame, probe, r: float, dim: int = DIM,
+                     id_col: str = "user_id") -> DataFrame:
+    """Points strictly within Euclidean distance ``r`` of ``probe``."""
+    return radius_search(points, probe, r, "l2", dim, id_col)
+
+
+def radius_search_l1(points: DataFrame, probe, r: float, dim: int = DIM,
+                     id_col: str = "user_id") -> DataFrame:
+    """Points strictly within Manhattan distance ``r`` of ``probe``."""
+    return radius_search(points, probe, r, "l1", dim, id_col)
+
+
 def k_nearest(points: DataFrame, probe, k: int, where: Column | None = None,
               dim: int = DIM, id_col: str = "user_id",
               keep: Sequence[str] = ()) -> DataFrame:

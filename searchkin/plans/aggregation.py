@@ -105,11 +105,22 @@ def _committed(spark: SparkSession, output_path: str) -> dict[str, str]:
     return done
 
 
+# Stage one hashes users into this many buckets; units are groups of them.
+FINE_BUCKETS = 256
+# Distinct (user, query) pairs one profile unit aims to handle.
+PAIRS_PER_UNIT = 20_000_000
+MIN_UNITS = 4
+
+
 def run_resumable_aggregation(spark: SparkSession, input_path: str, output_path: str,
-                              buckets: int = 16, max_units: int | None = None,
+                              units: int | None = None, max_units: int | None = None,
                               fmt: str = "parquet") -> bool:
     """Run or resume the aggregation; True once every unit is committed.
 
+    Stage one writes the distinct pairs under ``FINE_BUCKETS`` user buckets
+    and counts them; the number of profile units is then fixed (``units``, or
+    about ``PAIRS_PER_UNIT`` pairs each, at least ``MIN_UNITS``) and recorded
+    with the stage's commit, so a resumed run splits the work the same way.
     ``max_units`` bounds how many pending units this call runs (a time box);
     calling again resumes from the recorded progress.
     """
@@ -132,9 +143,11 @@ def run_resumable_aggregation(spark: SparkSession, input_path: str, output_path:
                          log_query("line").alias("query"))
                  .filter(~F.col("query").contains(" "))
                  .groupBy("user_id", "query").agg(F.min("record_id").alias("first_seq"))
-                 .withColumn("bucket", F.pmod(F.xxhash64("user_id"), F.lit(buckets))))
+                 .withColumn("bucket", F.pmod(F.xxhash64("user_id"), F.lit(FINE_BUCKETS))))
         pairs.write.partitionBy("bucket").parquet(f"{attempt}/pairs")
-        _mark(spark, output_path, {"unit": "pairs", "path": attempt, "buckets": buckets,
+        n_pairs = spark.read.parquet(f"{attempt}/pairs").count()
+        chosen = units or min(FINE_BUCKETS, max(MIN_UNITS, -(-n_pairs // PAIRS_PER_UNIT)))
+        _mark(spark, output_path, {"unit": "pairs", "path": attempt, "buckets": chosen,
                                    "committed_at": time.time()})
         ran += 1
         done = _committed(spark, output_path)
@@ -149,7 +162,7 @@ def run_resumable_aggregation(spark: SparkSession, input_path: str, output_path:
             return False
         attempt = f"{output_path}/_attempts/{unit}-{uuid.uuid4().hex[:12]}"
         part = (spark.read.schema("user_id string, query string, first_seq bigint, bucket bigint")
-                .parquet(f"{pairs_path}/pairs").filter(F.col("bucket") == b))
+                .parquet(f"{pairs_path}/pairs").filter(F.pmod(F.col("bucket"), F.lit(pairs_buckets)) == b))
         profiles = (part.groupBy("user_id")
                     .agg(F.sort_array(F.collect_list(F.struct("first_seq", "query"))).alias("e"))
                     .select("user_id", F.col("e.query").alias("keywords")))
@@ -178,7 +191,7 @@ def read_resumable_quarantine(spark: SparkSession, output_path: str) -> DataFram
 
 
 def keyword_aggregation_resume(spark: SparkSession, data_dir: str,
-                               first_run_units: int = 3) -> DataFrame:
+                               first_run_units: int = 2) -> DataFrame:
     """Stop the resumable job after a few units, restart it, return the output."""
     out = new_work_dir(spark, "keyword_aggregation_resume")
     source = table_path(data_dir, "search_log")

@@ -9,11 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from searchkin.functions.vectors import DIM, is_valid_vector, vector_key
-from searchkin.operators import clustering as cl
+from searchkin.functions.vectors import DIM
 from searchkin.operators import embedding as emb
-from searchkin.operators import keywords as kw
 from searchkin.operators import neighbours as nb
+from searchkin.operators import pipeline
 from searchkin.plans.points import _POINTS_SQL, _sql_key, _sql_l1, _sql_l2, _sql_valid
 from searchkin.sources import textfiles as tf
 from searchkin.sources.tables import read_table
@@ -148,14 +147,7 @@ WHERE {" AND ".join(f"p.vector[{i}] BETWEEN pr.vector[{i}] - 0.005 AND pr.vector
 
 def lookup_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users stored at exactly each probe's vector, or a null row for a miss."""
-    probes, points = _tables(spark, data_dir)
-    pr = probes.filter(is_valid_vector("vector")).select("probe_id", vector_key("vector").alias("key"))
-    pts = points.filter(is_valid_vector("vector")).select("user_id", "cluster", vector_key("vector").alias("key"))
-    hits = pr.join(pts, "key").select("probe_id", "user_id", "cluster")
-    misses = (pr.join(pts.select("key").distinct(), "key", "left_anti")
-              .select("probe_id", F.lit(None).cast("string").alias("user_id"),
-                      F.lit(None).cast("int").alias("cluster")))
-    return hits.unionByName(misses)
+    return nb.lookup_points(*_tables(spark, data_dir))
 
 
 LOOKUP_POINTS_SQL = f"""
@@ -196,25 +188,5 @@ def similar_users_fixed_embedding(spark: SparkSession, data_dir: str, k: int = 5
 
 
 def similar_users(spark: SparkSession, data_dir: str, k: int = 5, seed: int = 20181117) -> DataFrame:
-    """The whole flow: log to profiles, learned vectors, clusters, nearest users.
-
-    Word2Vec learns keyword vectors from each user's profile (users sorted by
-    id), a user's vector is the mean of its keywords' vectors, K-Means (k=3)
-    labels users, and each user gets its ``k`` nearest other users by L2
-    together with both users' clusters.
-    """
-    log = read_table(spark, data_dir, "search_log")
-    profiles = kw.keyword_profiles(log)
-    model = emb.fit_word2vec(emb.sentences(profiles, ["user_id"]), seed=seed)
-    from pyspark.ml.functions import vector_to_array
-
-    vectors = model.getVectors().select("word", vector_to_array("vector").alias("vector"))
-    users = emb.embed_log_users(log, vectors).select("user_id", "vector")
-    _, centers = cl.fit_kmeans(users)
-    labelled = users.withColumn("cluster", cl.nearest_centroid("vector", centers)["cluster"])
-    near = nb.knn_self_join(labelled, k)
-    labels = labelled.select("user_id", "cluster")
-    return (near.join(labels, "user_id")
-            .join(labels.select(F.col("user_id").alias("neighbour_id"),
-                                F.col("cluster").alias("neighbour_cluster")), "neighbour_id")
-            .select("user_id", "cluster", "rank", "neighbour_id", "neighbour_cluster", "distance"))
+    """The whole flow: log to profiles, learned vectors, clusters, nearest users."""
+    return pipeline.similar_users(read_table(spark, data_dir, "search_log"), k=k, seed=seed)

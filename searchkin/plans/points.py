@@ -125,7 +125,7 @@ WHERE list_min(vector) >= -0.02 AND list_max(vector) <= 0.02
 def radius_search_l2(spark: SparkSession, data_dir: str, r: float = 0.02) -> DataFrame:
     """Users strictly within L2 radius 0.02 of the cluster-0 centroid."""
     probe = _centroid(spark, data_dir, 0)
-    return search.radius_search(read_table(spark, data_dir, "user_points"), probe, r, "l2")
+    return search.radius_search_l2(read_table(spark, data_dir, "user_points"), probe, r)
 
 
 RADIUS_SEARCH_L2_SQL = f"""
@@ -139,7 +139,7 @@ SELECT user_id, distance FROM d WHERE distance < 0.02
 def radius_search_l1(spark: SparkSession, data_dir: str, r: float = 0.04) -> DataFrame:
     """Users strictly within L1 radius 0.04 of the cluster-0 centroid."""
     probe = _centroid(spark, data_dir, 0)
-    return search.radius_search(read_table(spark, data_dir, "user_points"), probe, r, "l1")
+    return search.radius_search_l1(read_table(spark, data_dir, "user_points"), probe, r)
 
 
 RADIUS_SEARCH_L1_SQL = f"""

@@ -109,3 +109,16 @@ def test_profile_keywords_parse(spark):
                                   "line_id bigint, line string")
     out = {r.line_id: (r.user_id, r.keywords) for r in tf.read_profiles(lines).collect()}
     assert out == {1: ("01", ["[a]", "[b]", "[a]"]), 2: ("02", [])}
+
+
+def test_degenerate_spreads(spark):
+    # All points on one vector, and points spread along a single axis only.
+    same = spark.createDataFrame([(f"s{i}", [0.1] * 6, 0) for i in range(4)],
+                                 "user_id string, vector array<double>, cluster int")
+    probes = spark.createDataFrame([(1, [0.1] * 6), (2, [0.3] * 6)], "probe_id bigint, vector array<double>")
+    got = sorted((r.probe_id, r.rank, r.user_id) for r in nb.knn_join(probes, same, 2).collect())
+    assert got == [(1, 1, "s0"), (1, 2, "s1"), (2, 1, "s0"), (2, 2, "s1")]
+    line = spark.createDataFrame([(f"l{i}", [i / 10.0, 0.0, 0.0, 0.0, 0.0, 0.0], 0) for i in range(10)],
+                                 "user_id string, vector array<double>, cluster int")
+    near = {r.user_id: r.neighbour_id for r in nb.knn_self_join(line, 1).collect()}
+    assert near["l0"] == "l1" and near["l9"] == "l8" and near["l5"] == "l4"

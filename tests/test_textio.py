@@ -118,12 +118,12 @@ def test_aggregation_main_checks_arguments():
 def test_resume_equals_uninterrupted_run(spark, sf001):
     out = new_work_dir(spark, "test_resume")
     src = table_path(sf001, "search_log")
-    assert not agg.run_resumable_aggregation(spark, src, out, buckets=4, max_units=2)
+    assert not agg.run_resumable_aggregation(spark, src, out, units=4, max_units=2)
     # An attempt folder left by a killed run, never committed, must be ignored.
     spark.createDataFrame([("junk\t[x]",)], "value string").write.text(f"{out}/_attempts/profiles-00003-dead")
-    assert agg.run_resumable_aggregation(spark, src, out, buckets=4)
+    assert agg.run_resumable_aggregation(spark, src, out, units=4)
     got = [tuple(r) for r in agg.read_resumable_output(spark, out).collect()]
     expected = duck(sf001).execute(_PROFILES_NO_SPACE_SQL).fetchall()
     assert_same_rows(got, expected)
-    assert agg.run_resumable_aggregation(spark, src, out, buckets=4)
+    assert agg.run_resumable_aggregation(spark, src, out, units=4)
     assert len(got) == len({g[0] for g in got})
