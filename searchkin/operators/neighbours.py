@@ -52,8 +52,10 @@ BROADCAST_BYTES = 64 * 1024 * 1024
 def _broadcast_rows(row_bytes: int) -> int:
     """Rows of at most ``row_bytes`` that fit the broadcast budget."""
     return BROADCAST_BYTES // max(row_bytes, 1)
-# Volume of the unit ball in 6 dimensions (pi^3 / 6), for the first cell width.
-UNIT_BALL_6 = math.pi ** 3 / 6
+# Keys sampled (at most) to estimate the first cell width.
+WIDTH_SAMPLE = 2000
+# Share of probes the first cell width aims to resolve in the first round.
+RESOLVE_FIRST = 0.9
 
 
 def _cells(prefix: str, dim: int) -> list[str]:
@@ -103,23 +105,35 @@ def _extent(keys: DataFrame, dim: int):
     return n, pick("lo"), pick("hi"), pick("sd"), int(row["tie_bytes"] or 0)
 
 
-def first_cell_width(n: int, spread: list[float], k: int, dim: int) -> float:
-    """Cell width whose certified ball would hold about ``k`` points.
+def first_cell_width(keys: DataFrame, n: int, k: int, dim: int) -> float:
+    """Cell width at which most probes resolve in the first round.
 
-    Models the keys as a Gaussian cloud with the measured per-axis spread
-    (its effective volume is ``(2 pi e)^(dim/2)`` times the product of the
-    deviations), which outliers cannot inflate the way a bounding box would.
-    Only the number of rounds depends on it, never the result.
+    Draws a bounded random sample of keys (like a range partitioner's
+    sample), takes the ``RESOLVE_FIRST`` quantile of the distance from a
+    sampled key to its k-th nearest other sampled key, and scales it to the
+    full table by ``(sample / n)^(1/dim)``. A block of width ``W`` certifies at
+    least ``W/2``, so twice that distance lets that share of probes finish at
+    once; the rest widen. Only the number of rounds depends on it, never the
+    result.
     """
-    widest = max(spread) if spread else 0.0
-    if widest <= 0.0:
-        spread = [1.0] * dim
-    else:
-        spread = [max(x, 1e-3 * widest) for x in spread]
-    volume = (2 * math.pi * math.e) ** (dim / 2) * math.prod(spread)
-    ball = UNIT_BALL_6 if dim == 6 else math.pi ** (dim / 2) / math.gamma(dim / 2 + 1)
-    radius = (k * volume / (max(n, 1) * ball)) ** (1.0 / dim)
-    return max(2.0 * radius, 1e-12)
+    import numpy as np
+
+    m = min(n, WIDTH_SAMPLE)
+    fraction = min(1.0, 2.0 * m / max(n, 1))
+    rows = keys.select("key").sample(fraction=fraction, seed=17).limit(m).collect()
+    if len(rows) <= k:
+        rows = keys.select("key").limit(m).collect()
+    pts = np.array([r.key for r in rows], dtype=float)
+    if len(pts) <= 1:
+        return 1.0
+    kk = min(k, len(pts) - 1)
+    sq = (pts * pts).sum(axis=1)
+    d2 = np.maximum(sq[:, None] + sq[None, :] - 2.0 * pts @ pts.T, 0.0)
+    kth = np.sqrt(np.partition(d2, kk, axis=1)[:, kk])
+    typical = float(np.quantile(kth, RESOLVE_FIRST)) * (len(pts) / n) ** (1.0 / dim)
+    if typical <= 0.0:
+        typical = float(np.max(np.sqrt(d2))) or 1.0
+    return 2.0 * typical
 
 
 def _point_cells(keys: DataFrame, width, dim: int) -> DataFrame:
@@ -201,7 +215,7 @@ def nearest_keys(probes: DataFrame, keys: DataFrame, k: int,
     n, lo, hi, sd, id_bytes = _extent(keys, dim)
     if n == 0:
         return empty.limit(0)
-    w0 = first_cell_width(n, sd, k, dim)
+    w0 = first_cell_width(keys, n, k, dim)
     slices = int(probes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     pending = (probes.select(*part, "pid", "pvec")
                .withColumn("level", F.greatest(F.lit(0), _reach_level(lo, hi, w0, dim)).cast("int"))
@@ -236,11 +250,13 @@ def nearest_keys(probes: DataFrame, keys: DataFrame, k: int,
         rank = F.row_number().over(Window.partitionBy("pid").orderBy("distance", "tie"))
         top = cut_lineage(pairs.withColumn("rank", rank.cast("int")).filter(F.col("rank") <= k)
                           .select("pid", "key", "tie", "distance", "rank"))
+        log.debug("nearest_keys round: ranked candidates written")
         got = top.groupBy("pid").agg(F.count(F.lit(1)).alias("got"))
         n_got = F.coalesce(F.col("got"), F.lit(0))
         ok = F.col("_covers") | ((n_got == k) if exact else (n_got > 0))
         state = cut_lineage(frame.select(*part, "pid", "pvec", "level", "_covers")
                             .join(got, "pid", "left").withColumn("_ok", ok))
+        log.debug("nearest_keys round: probe states written")
         results.append(top.join(state.filter("_ok").select("pid"), "pid", "left_semi"))
         nxt = F.greatest(F.col("level") + 1, _reach_level(lo, hi, w0, dim))
         pending = (state.filter(~F.col("_ok"))
