@@ -46,14 +46,18 @@ def _ordered_queries(pairs: DataFrame, order_col: str = "first_seq") -> DataFram
             .select("user_id", F.col("entries.query").alias("keywords")))
 
 
+def profiles_from_pairs(pairs: DataFrame) -> DataFrame:
+    """Keyword profiles from distinct ``user_id, query, first_seq`` rows."""
+    return _ordered_queries(pairs).withColumn("n_keywords", F.size("keywords"))
+
+
 def keyword_profiles(log: DataFrame) -> DataFrame:
     """Each user's distinct queries in first-seen order.
 
     Re-delivered rows change nothing. The list is one row per user however
     long it grows; :func:`keyword_profiles_capped` bounds it.
     """
-    profiles = _ordered_queries(distinct_user_keywords(log))
-    return profiles.withColumn("n_keywords", F.size("keywords"))
+    return profiles_from_pairs(distinct_user_keywords(log))
 
 
 def keyword_profiles_capped(log: DataFrame, cap: int = 1000) -> DataFrame:

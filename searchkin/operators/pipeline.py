@@ -9,6 +9,7 @@ from searchkin.operators import clustering as cl
 from searchkin.operators import embedding as emb
 from searchkin.operators import keywords as kw
 from searchkin.operators import neighbours as nb
+from searchkin.session import cut_lineage
 
 
 def similar_users(log: DataFrame, k: int = 5, seed: int = 20181117, clusters: int = 3,
@@ -25,10 +26,12 @@ def similar_users(log: DataFrame, k: int = 5, seed: int = 20181117, clusters: in
     """
     from pyspark.ml.functions import vector_to_array
 
-    profiles = kw.keyword_profiles(log)
+    pairs = cut_lineage(kw.distinct_user_keywords(log).select("user_id", "query", "first_seq"))
+    profiles = kw.profiles_from_pairs(pairs)
     model = emb.fit_word2vec(emb.sentences(profiles, ["user_id"]), seed=seed, **word2vec_params)
     vectors = model.getVectors().select("word", vector_to_array("vector").alias("vector"))
-    users = emb.embed_log_users(log, vectors).select("user_id", "vector")
+    tokens = pairs.select("user_id", F.col("query").alias("word"))
+    users = cut_lineage(emb.mean_vectors(tokens, vectors, ["user_id"]).select("user_id", "vector"))
     _, centers = cl.fit_kmeans(users, k=clusters)
     labelled = users.withColumn("cluster", cl.nearest_centroid("vector", centers)["cluster"])
     near = nb.knn_self_join(labelled, k)

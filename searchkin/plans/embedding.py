@@ -14,7 +14,7 @@ from searchkin.operators import embedding as emb
 from searchkin.operators import keywords as kw
 from searchkin.operators import points as pts
 from searchkin.plans.keywords import _GOOD_LINES_SQL
-from searchkin.session import new_work_dir
+from searchkin.session import cut_lineage, new_work_dir
 from searchkin.sources import textfiles as tf
 from searchkin.sources import versioned
 from searchkin.sources.models import ClusterModel, KeywordEmbedding
@@ -72,12 +72,12 @@ def score_log_users(spark: SparkSession, data_dir: str, table_dir: str | None =
 def fit_keyword_embeddings(spark: SparkSession, data_dir: str,
                            model_dir: str | None = None, seed: int = WORD2VEC_SEED) -> DataFrame:
     """Train a 6-dimensional Word2Vec over users' keyword lists and save it."""
-    log = read_table(spark, data_dir, "search_log")
-    profiles = kw.keyword_profiles(log)
-    model = emb.fit_word2vec(emb.sentences(profiles, ["user_id"]), seed=seed)
+    pairs = cut_lineage(kw.distinct_user_keywords(read_table(spark, data_dir, "search_log"))
+                        .select("user_id", "query", "first_seq"))
+    model = emb.fit_word2vec(emb.sentences(kw.profiles_from_pairs(pairs), ["user_id"]), seed=seed)
     embedding = KeywordEmbedding.from_word2vec(model)
     embedding.save(model_dir or new_work_dir(spark, "keyword_embedding"))
-    reach = kw.keyword_vocabulary(log).select("word", "n_users")
+    reach = pairs.groupBy(F.col("query").alias("word")).agg(F.count(F.lit(1)).alias("n_users"))
     return embedding.vectors.join(reach, "word", "left")
 
 
