@@ -33,7 +33,7 @@ def top_keywords_per_cluster(pairs: DataFrame, points: DataFrame, top: int = 10)
              .groupBy("cluster", "query").agg(F.count(F.lit(1)).alias("n_users")))
     rank = F.row_number().over(Window.partitionBy("cluster").orderBy(F.col("n_users").desc(), "query"))
     best = reach.withColumn("rank", rank.cast("int")).filter(F.col("rank") <= top)
-    return (best.join(F.broadcast(sizes), "cluster")
+    return (best.join(sizes, "cluster")
             .select("cluster", "rank", "query", "n_users",
                     (F.col("n_users") / F.col("cluster_users")).alias("share")))
 
