@@ -45,6 +45,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def use_shared_folder(spark: SparkSession) -> str:
+    """Name a folder for job state if the session has none: one beside the tables of its warehouse.
+
+    Executors reach the warehouse in any case, unlike a temporary folder of the driver's machine.
+    """
+    if not spark.conf.get("spark.checkpoint.dir", None):
+        spark.conf.set("spark.checkpoint.dir", spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/job_state")
+    return checkpoint_root(spark)
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Make ``SparkContext.checkpoint`` write below :func:`checkpoint_root`."""
     root = checkpoint_root(spark)
