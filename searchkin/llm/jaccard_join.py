@@ -11,9 +11,9 @@ losing a link:
 * A pair whose count, plus all that lies outside those columns, stays below the
   bound given by both sizes is dropped before the full sets are compared.
 
-A first product links each text only with the leading text of each column, which
-joins large groups of near copies at linear cost. The second covers all pairs that
-are not connected yet.
+The first products link each group only with the leading text that it shares most
+columns with, which joins large groups of near copies at linear cost. The last covers
+all pairs that are not connected yet.
 
 Null and blank texts have no n-grams and link with nothing. Equal ``doc_id`` values
 count as one document. An empty table gives an empty result.
@@ -169,6 +169,29 @@ def verified(docs: DataFrame, described: DataFrame, pairs: DataFrame, words: int
     return left.join(grams.select(F.col("key").alias("b"), F.col("grams").alias("y")), "b").select("a", "b", "x", "y").mapInArrow(compare, "a long, b long")
 
 
+def _labelled(columns: DataFrame, groups: DataFrame) -> DataFrame:
+    known = groups.select(F.col("node").alias("key"), F.col("component").alias("known"))
+    return columns.join(known, "key", "left").select("gram", "key", "size", F.coalesce("known", "key").alias("component"))
+
+
+def _nearest_leads(columns: DataFrame, percent: int) -> DataFrame:
+    """For each component, the pair that shares most columns among those with a column's leading text.
+
+    A column's texts are taken in bands of similar size. A band's leading text is its
+    smallest, and that of the next smaller band is tried as well.
+    """
+    band = F.floor(F.log(F.col("size").cast("double")) / F.log(F.lit(100 / percent)))
+    banded = columns.withColumn("band", band)
+    leads = banded.groupBy("gram", "band").agg(F.min(F.struct("size", "key", "component")).alias("lead"), F.max(F.struct("size", "key", "component")).alias("last"))
+    next_band = leads.select("gram", (F.col("band") + 1).alias("band"), F.col("last").alias("lead"))
+    tried = leads.select("gram", "band", "lead").union(next_band)
+    pairs = banded.join(tried, ["gram", "band"]).filter(f"component <> lead.component and 100 * least(size, lead.size) >= {percent} * greatest(size, lead.size)")
+    pairs = pairs.select("component", F.least("key", "lead.key").alias("a"), F.greatest("key", "lead.key").alias("b"), F.col("size").alias("m"), F.col("lead.size").alias("n"))
+    shared = pairs.groupBy("component", "a", "b").agg(F.count("*").alias("shared"), F.max("m").alias("m"), F.max("n").alias("n")).filter(_may_reach(percent))
+    best = shared.groupBy("component").agg(F.max(F.struct("shared", "a", "b")).alias("best"))
+    return best.select("best.a", "best.b").distinct()
+
+
 def similar_groups(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
     """Per ``doc_id``: ``n_shingles``, ``component_id`` (the smallest connected document) and ``n_links``.
 
@@ -178,24 +201,21 @@ def similar_groups(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
     described = cut_lineage(describe_sets(docs, words))
     columns = leading_columns(docs, frequent_shingles(described), words, percent).distinct()
     in_column = Window.partitionBy("gram")
-    by_size = in_column.orderBy("size", "key")
     columns = columns.withColumn("texts", F.count("*").over(in_column)).filter("texts > 1").drop("texts")
-    # The leading text of a column is the first, or the first one large enough for a later text.
-    lead = columns.withColumn("band", F.floor(F.log(F.col("size").cast("double")) / F.log(F.lit(100 / percent))))
-    first = Window.partitionBy("gram", "band").orderBy("size", "key")
-    lead = cut_lineage(lead.withColumn("lead", F.first(F.struct("key", "size")).over(first)).withColumn("before", F.lag(F.struct("key", "size")).over(by_size)))
-    columns = lead.select("gram", "key", "size")
-
-    def stars(other: str) -> DataFrame:
-        return lead.filter(f"{other}.key <> key").select(F.least("key", f"{other}.key").alias("a"), F.greatest("key", f"{other}.key").alias("b"), F.col("size").alias("m"), F.col(f"{other}.size").alias("n"))
-
-    near = stars("lead").union(stars("before")).groupBy("a", "b").agg(F.count("*").alias("shared"), F.max("m").alias("m"), F.max("n").alias("n"))
-    near = cut_lineage(near.filter(_may_reach(percent)).filter(f"100 * least(m, n) >= {percent} * greatest(m, n)"))
-    links = cut_lineage(verified(docs, described, near, words, percent))
-    groups = connected_components(links)
-
-    grouped = columns.join(groups.withColumnRenamed("node", "key"), "key", "left").withColumn("component", F.coalesce("component", "key"))
-    apart = grouped.withColumn("low", F.min("component").over(in_column)).withColumn("high", F.max("component").over(in_column)).filter("low < high").drop("low", "high")
+    columns = cut_lineage(columns.withColumn("component", F.col("key")))
+    links, groups, found = None, None, 0
+    while True:
+        near = verified(docs, described, cut_lineage(_nearest_leads(columns, percent)), words, percent)
+        near = cut_lineage(near)
+        before, found = found, near.count()
+        links = near if links is None else cut_lineage(links.union(near))
+        if found:
+            groups = connected_components(links)
+            columns = cut_lineage(_labelled(columns, groups))
+        if found <= before // 8:
+            break
+
+    apart = columns.withColumn("low", F.min("component").over(in_column)).withColumn("high", F.max("component").over(in_column)).filter("low < high").drop("low", "high")
     apart = cut_lineage(apart)
     x, y = apart.alias("x"), apart.alias("y")
     fits = f"x.gram = y.gram and x.key < y.key and x.component <> y.component and 100 * least(x.size, y.size) >= {percent} * greatest(x.size, y.size)"
@@ -203,7 +223,7 @@ def similar_groups(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
     more = cut_lineage(more.groupBy("a", "b", "m", "n").agg(F.count("*").alias("shared")).filter(_may_reach(percent)))
     if not more.isEmpty():
         links = cut_lineage(links.union(verified(docs, described, more, words, percent)))
-        groups = connected_components(links)
+    groups = connected_components(links)
 
     ends = links.select(F.col("a").alias("key")).union(links.select("b")).groupBy("key").agg(F.count("*").alias("n_links"))
     texts = described.filter("found is null")
