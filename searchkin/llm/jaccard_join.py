@@ -171,24 +171,23 @@ def verified(docs: DataFrame, described: DataFrame, pairs: DataFrame, words: int
 
 def _labelled(columns: DataFrame, groups: DataFrame) -> DataFrame:
     known = groups.select(F.col("node").alias("key"), F.col("component").alias("known"))
-    return columns.join(known, "key", "left").select("gram", "key", "size", F.coalesce("known", "key").alias("component"))
+    return columns.join(known, "key", "left").select("gram", "key", "size", "centre", F.coalesce("known", "key").alias("component"))
 
 
-def _nearest_leads(columns: DataFrame, percent: int) -> DataFrame:
+def _nearest_leads(columns: DataFrame, tried: DataFrame, percent: int) -> DataFrame:
     """For each component, the pair that shares most columns among those with a column's leading text.
 
-    A column's texts are taken in bands of similar size. A band's leading text is its
-    smallest, and that of the next smaller band is tried as well.
+    A column's texts are taken in bands of similar size. A band is led by its most
+    central text, the one whose columns hold most texts: of many copies with changes of
+    their own, that is the unchanged one. The leading text of the next smaller band counts too.
     """
-    band = F.floor(F.log(F.col("size").cast("double")) / F.log(F.lit(100 / percent)))
-    banded = columns.withColumn("band", band)
-    leads = banded.groupBy("gram", "band").agg(F.min(F.struct("size", "key", "component")).alias("lead"), F.max(F.struct("size", "key", "component")).alias("last"))
-    next_band = leads.select("gram", (F.col("band") + 1).alias("band"), F.col("last").alias("lead"))
-    tried = leads.select("gram", "band", "lead").union(next_band)
-    pairs = banded.join(tried, ["gram", "band"]).filter(f"component <> lead.component and 100 * least(size, lead.size) >= {percent} * greatest(size, lead.size)")
+    banded = columns.withColumn("band", F.floor(F.log(F.col("size").cast("double")) / F.log(F.lit(100 / percent))))
+    leads = banded.groupBy("gram", "band").agg(F.max(F.struct("centre", "key", "component", "size")).alias("lead"))
+    leads = leads.union(leads.select("gram", F.col("band") + 1, "lead"))
+    pairs = banded.join(leads, ["gram", "band"]).filter(f"component <> lead.component and 100 * least(size, lead.size) >= {percent} * greatest(size, lead.size)")
     pairs = pairs.select("component", F.least("key", "lead.key").alias("a"), F.greatest("key", "lead.key").alias("b"), F.col("size").alias("m"), F.col("lead.size").alias("n"))
     shared = pairs.groupBy("component", "a", "b").agg(F.count("*").alias("shared"), F.max("m").alias("m"), F.max("n").alias("n")).filter(_may_reach(percent))
-    best = shared.groupBy("component").agg(F.max(F.struct("shared", "a", "b")).alias("best"))
+    best = shared.join(tried, ["a", "b"], "left_anti").groupBy("component").agg(F.max(F.struct("shared", "a", "b")).alias("best"))
     return best.select("best.a", "best.b").distinct()
 
 
@@ -201,19 +200,17 @@ def similar_groups(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
     described = cut_lineage(describe_sets(docs, words))
     columns = leading_columns(docs, frequent_shingles(described), words, percent).distinct()
     in_column = Window.partitionBy("gram")
-    columns = columns.withColumn("texts", F.count("*").over(in_column)).filter("texts > 1").drop("texts")
-    columns = cut_lineage(columns.withColumn("component", F.col("key")))
-    links, groups, found = None, None, 0
+    columns = columns.withColumn("texts", F.count("*").over(in_column)).filter("texts > 1")
+    columns = cut_lineage(columns.withColumn("centre", F.sum("texts").over(Window.partitionBy("key"))).drop("texts").withColumn("component", F.col("key")))
+    links, tried = None, docs.sparkSession.createDataFrame([], "a long, b long")
     while True:
-        near = verified(docs, described, cut_lineage(_nearest_leads(columns, percent)), words, percent)
-        near = cut_lineage(near)
-        before, found = found, near.count()
+        pairs = cut_lineage(_nearest_leads(columns, tried, percent))
+        tried = tried.union(pairs)
+        near = cut_lineage(verified(docs, described, pairs, words, percent))
         links = near if links is None else cut_lineage(links.union(near))
-        if found:
-            groups = connected_components(links)
-            columns = cut_lineage(_labelled(columns, groups))
-        if found <= before // 8:
+        if near.isEmpty():
             break
+        columns = cut_lineage(_labelled(columns, connected_components(links)))
 
     apart = columns.withColumn("low", F.min("component").over(in_column)).withColumn("high", F.max("component").over(in_column)).filter("low < high").drop("low", "high")
     apart = cut_lineage(apart)
