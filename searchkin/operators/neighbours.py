@@ -185,7 +185,7 @@ def _reach_level(lo: list[float], hi: list[float], w0: float, dim: int) -> Colum
 
 def nearest_keys(probes: DataFrame, keys: DataFrame, k: int,
                  partition_cols: Sequence[str] = (), dim: int = DIM,
-                 exact: bool = True, max_rounds: int = 64) -> DataFrame:
+                 exact: bool = True) -> DataFrame:
     """Exact ``k`` nearest keys per probe, ranked by ``(distance, tie)``.
 
     ``probes``: ``pid, pvec`` plus ``partition_cols``. ``keys``: ``key`` (a
@@ -217,11 +217,12 @@ def nearest_keys(probes: DataFrame, keys: DataFrame, k: int,
         return empty.limit(0)
     w0 = first_cell_width(keys, n, k, dim)
     slices = int(probes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    pending = (probes.select(*part, "pid", "pvec")
+    # Written once: every job of the first round reads the probes, however they were made.
+    pending = (cut_lineage(probes.select(*part, "pid", "pvec"))
                .withColumn("level", F.greatest(F.lit(0), _reach_level(lo, hi, w0, dim)).cast("int"))
                .repartition(slices, "pid"))
     results = []
-    for _ in range(max_rounds):
+    while True:
         counts = {int(r.level): int(r["count"]) for r in pending.groupBy("level").count().collect()}
         if not counts:
             break

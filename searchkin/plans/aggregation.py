@@ -29,7 +29,7 @@ from pyspark.sql.utils import AnalysisException
 
 from searchkin.functions.text import log_line_problem, log_query, log_user
 from searchkin.plans.textio import profiles_without_spaces
-from searchkin.session import new_work_dir
+from searchkin.session import new_work_dir, path_exists
 from searchkin.sources import textfiles as tf
 from searchkin.sources.log import read_log
 from searchkin.sources.tables import table_path
@@ -46,7 +46,7 @@ def quarantine(log: DataFrame) -> DataFrame:
 
 def read_profile_output(spark: SparkSession, path: str) -> DataFrame:
     """Written profile files as ``user_id, keywords, n_keywords``."""
-    lines = spark.read.schema("value string").text(path)
+    lines = tf.read_lines(spark, path)
     return (lines.select(tf.profile_user("value").alias("user_id"),
                          tf.profile_keywords("value").alias("keywords"))
             .withColumn("n_keywords", F.size("keywords")))
@@ -54,7 +54,12 @@ def read_profile_output(spark: SparkSession, path: str) -> DataFrame:
 
 def run_keyword_aggregation(spark: SparkSession, input_path: str, output_path: str,
                             fmt: str = "parquet") -> DataFrame:
-    """Run the job once; returns the written profiles read back."""
+    """Run the job once; returns the written profiles read back.
+
+    Refuses an output path that exists, whatever it holds.
+    """
+    if path_exists(spark, output_path):
+        raise FileExistsError(f"output path exists: {output_path}")
     log = read_log(spark, input_path, fmt)
     quarantine(log).write.mode("errorifexists").parquet(f"{output_path}/_quarantine")
     profiles, _ = profiles_without_spaces(log)

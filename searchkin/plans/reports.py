@@ -8,11 +8,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from searchkin.functions.text import log_line_problem, log_query, log_user
 from searchkin.functions.vectors import is_valid_vector
 from searchkin.operators import keywords as kw
+from searchkin.plans import neighbours
 from searchkin.plans.ingest import typed_rows
 from searchkin.plans.keywords import _GOOD_LINES_SQL
 from searchkin.plans.points import _sql_valid
+from searchkin.session import cut_lineage
 from searchkin.sources.tables import read_table
 
 
@@ -76,3 +79,56 @@ WITH rows AS (
 SELECT event_date, query, count(DISTINCT user_id) AS n_users, count(*) AS n_searches
 FROM rows GROUP BY event_date, query
 """
+
+
+def activity_per_user(log: DataFrame) -> DataFrame:
+    """Searches, distinct queries, first and last event time and share of late rows of each user.
+
+    Copies of a record count once. A search is late when it arrived more than an hour
+    after it happened; searches without an event time have no part in that share.
+    Queries are counted by ``(user, query)`` first, so a user with a large share of the
+    log is spread over many tasks.
+    """
+    good = log.filter(log_line_problem("line").isNull())
+    rows = good.select("record_id", log_user("line").alias("user_id"), log_query("line").alias("query"),
+                       "logged_at", "ingested_at").dropDuplicates(["record_id"])
+    late = F.col("ingested_at") > F.col("logged_at") + F.expr("interval 1 hour")
+    pairs = rows.groupBy("user_id", "query").agg(
+        F.count("*").alias("n"), F.min("logged_at").alias("first_at"), F.max("logged_at").alias("last_at"),
+        F.count("logged_at").alias("timed"), F.count_if(late).alias("late"))
+    return pairs.groupBy("user_id").agg(
+        F.sum("n").alias("n_searches"), F.count("*").alias("n_queries"),
+        F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at"),
+        F.try_divide(F.sum("late"), F.sum("timed")).alias("late_share"))
+
+
+def user_activity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much, when and how punctually logged each user searched."""
+    return activity_per_user(read_table(spark, data_dir, "search_log"))
+
+
+def shared_queries(near: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Adds to ``user_id, rank, neighbour_id`` how many queries both searched, and how many each did.
+
+    ``pairs``: distinct ``user_id, query``. Each pair of users is compared once, whichever
+    directions it is listed in.
+    """
+    listed = near.select("user_id", "rank", "neighbour_id", F.least("user_id", "neighbour_id").alias("a"),
+                         F.greatest("user_id", "neighbour_id").alias("b"))
+    couples = listed.select("a", "b").distinct()
+    of_a = couples.join(pairs.withColumnRenamed("user_id", "a"), "a")
+    both = of_a.join(pairs.withColumnRenamed("user_id", "b"), ["b", "query"])
+    shared = both.groupBy("a", "b").agg(F.count("*").alias("n_shared"))
+    counts = pairs.groupBy("user_id").agg(F.count("*").alias("n_queries"))
+    out = (listed.join(shared, ["a", "b"], "left").join(counts, "user_id", "left")
+           .join(counts.select(F.col("user_id").alias("neighbour_id"), F.col("n_queries").alias("n_neighbour_queries")),
+                 "neighbour_id", "left"))
+    return out.select("user_id", "rank", "neighbour_id",
+                      *[F.coalesce(c, F.lit(0)).alias(c) for c in ("n_shared", "n_queries", "n_neighbour_queries")])
+
+
+def neighbour_overlap(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """Whether users with close vectors search alike: shared queries of each user and its ``k`` nearest."""
+    near = cut_lineage(neighbours.knn_self_join(spark, data_dir, k).select("user_id", "rank", "neighbour_id"))
+    pairs = cut_lineage(kw.distinct_user_keywords(read_table(spark, data_dir, "search_log")).select("user_id", "query"))
+    return shared_queries(near, pairs)

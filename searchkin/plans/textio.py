@@ -42,9 +42,15 @@ def write_profiles(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return tf.read_written_profiles(spark, f"{out}/profiles")
 
 
-def read_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile lines parsed into user id and keyword array."""
-    return tf.read_profiles(read_table(spark, data_dir, "profile_lines"))
+def read_profiles(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Profile lines parsed into user id and keyword array.
+
+    Lines without a tab go to ``<out>/quarantine``.
+    """
+    lines = read_table(spark, data_dir, "profile_lines")
+    out = out_dir or new_work_dir(spark, "read_profiles")
+    tf.profile_line_rejects(lines).write.mode("errorifexists").parquet(f"{out}/quarantine")
+    return tf.read_profiles(lines)
 
 
 READ_PROFILES_SQL = """
@@ -63,18 +69,25 @@ def write_assignments(spark: SparkSession, data_dir: str, out_dir: str | None =
     points = read_table(spark, data_dir, "user_points")
     tf.assignment_rejects(points).write.mode("errorifexists").parquet(f"{out}/rejected")
     tf.write_assignment_lines(points, f"{out}/assignments")
-    lines = spark.read.schema("value string").text(f"{out}/assignments")
+    lines = tf.read_lines(spark, f"{out}/assignments")
     return lines.select(F.get(F.split("value", " ", 2), 0).alias("user_id"),
                         F.col("value").alias("line"))
 
 
-def read_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Good assignment lines as user id, vector and cluster."""
-    return tf.read_assignments(read_table(spark, data_dir, "assignment_lines"))
+def read_assignments(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Good assignment lines as user id, vector and cluster.
+
+    Malformed lines go to ``<out>/quarantine`` with the reason.
+    """
+    lines = read_table(spark, data_dir, "assignment_lines")
+    out = out_dir or new_work_dir(spark, "read_assignments")
+    tf.assignment_line_rejects(lines).write.mode("errorifexists").parquet(f"{out}/quarantine")
+    return tf.read_assignments(lines)
 
 
-def assignment_nearest_users(spark: SparkSession, data_dir: str, k: int = 2) -> DataFrame:
-    """The two users of the assignment lines nearest to the centre probe."""
-    points = tf.read_assignments(read_table(spark, data_dir, "assignment_lines"))
+def assignment_nearest_users(spark: SparkSession, data_dir: str, k: int = 2,
+                             out_dir: str | None = None) -> DataFrame:
+    """The two users of the assignment lines nearest to the centre probe; bad lines are quarantined."""
+    points = read_assignments(spark, data_dir, out_dir)
     return (search.k_nearest(points, CENTRE_PROBE, k, keep=("cluster",))
             .select("rank", "user_id", "distance", "cluster"))

@@ -25,7 +25,7 @@ def read_log_text(spark: SparkSession, path: str) -> DataFrame:
     increases along each file, ``source_file`` names the file; the times are
     unknown for raw text and left null.
     """
-    lines = spark.read.schema(T.StructType([T.StructField("value", T.StringType())])).text(path)
+    lines = spark.read.schema(T.StructType([T.StructField("value", T.StringType())])).text(path, lineSep="\n")
     return lines.select(
         F.monotonically_increasing_id().alias("record_id"),
         F.input_file_name().alias("source_file"),

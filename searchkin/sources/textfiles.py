@@ -29,7 +29,24 @@ NUMBER = r"-?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][-+]?[0-9]+)?"
 
 def assignment_line_pattern(dim: int = DIM) -> str:
     """A well-formed assignment line: id without spaces, ``dim`` numbers, cluster."""
-    return rf"^[^ ]+ \[{NUMBER}(?:,{NUMBER}){{{dim - 1}}}\] -?[0-9]+$"
+    return rf"^[^ ]+ \[{NUMBER}(?:,{NUMBER}){{{dim - 1}}}\] -?[0-9]+\z"
+
+
+# Only a line feed ends a line: a query may hold a carriage return.
+LINE_END = "\n"
+
+
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Lines of text files as ``value``."""
+    return spark.read.schema("value string").text(path, lineSep=LINE_END)
+
+
+def read_assignment_files(spark: SparkSession, path: str) -> DataFrame:
+    """Read assignment text files as ``line_id, source_file, line``."""
+    return (read_lines(spark, path)
+            .select(F.monotonically_increasing_id().alias("line_id"),
+                    F.input_file_name().alias("source_file"),
+                    F.col("value").alias("line")))
 
 
 def read_profiles(lines: DataFrame) -> DataFrame:
@@ -49,7 +66,7 @@ def profile_line_rejects(lines: DataFrame) -> DataFrame:
 
 def read_profile_files(spark: SparkSession, path: str) -> DataFrame:
     """Read profile text files as ``line_id, source_file, line``."""
-    return (spark.read.schema("value string").text(path)
+    return (read_lines(spark, path)
             .select(F.monotonically_increasing_id().alias("line_id"),
                     F.input_file_name().alias("source_file"),
                     F.col("value").alias("line")))
@@ -69,12 +86,12 @@ def write_profile_lines(profiles: DataFrame, path: str) -> None:
     (profiles.select("user_id", profile_line().alias("value"))
      .sortWithinPartitions("user_id")
      .select("value")
-     .write.mode("errorifexists").text(path))
+     .write.mode("errorifexists").text(path, lineSep=LINE_END))
 
 
 def read_written_profiles(spark: SparkSession, path: str) -> DataFrame:
     """Lines of written profile files as ``user_id, line``."""
-    return (spark.read.schema("value string").text(path)
+    return (read_lines(spark, path)
             .select(profile_user("value").alias("user_id"), F.col("value").alias("line")))
 
 
@@ -103,7 +120,7 @@ def write_assignment_lines(points: DataFrame, path: str, dim: int = DIM) -> None
     """Write valid labelled points as assignment text part files."""
     (writable_assignments(points, dim)
      .select(assignment_line(dim).alias("value"))
-     .write.mode("errorifexists").text(path))
+     .write.mode("errorifexists").text(path, lineSep=LINE_END))
 
 
 def parse_assignment_lines(lines: DataFrame, dim: int = DIM) -> DataFrame:

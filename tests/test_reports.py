@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 from conftest import assert_matches_sql
 
@@ -15,3 +17,20 @@ from searchkin.plans import reports
 def test_matches_sql(spark, request, which, job, sql):
     data_dir = request.getfixturevalue(which)
     assert_matches_sql(job(spark, data_dir), sql, data_dir)
+
+
+def test_activity_counts_copies_once(spark):
+    """Made-up log rows: a copy, a late row, a row without event time and a bad line."""
+    at = lambda hour: dt.datetime(2026, 3, 1, hour)
+    rows = [(1, "f", "u\tfoo", at(1), at(1)), (1, "f", "u\tfoo", at(1), at(1)), (2, "f", "u\tfoo\tx", at(2), at(5)),
+            (3, "f", "u\tbar", None, at(6)), (4, "f", "u\t", at(7), at(7)), (5, "f", "v\tfoo", None, at(8))]
+    log = spark.createDataFrame(rows, "record_id long, source_file string, line string, logged_at timestamp, ingested_at timestamp")
+    found = {r.user_id: tuple(r)[1:3] + (r.late_share,) for r in reports.activity_per_user(log).collect()}
+    assert found == {"u": (3, 2, 0.5), "v": (1, 1, None)}
+
+
+def test_shared_queries_of_neighbours(spark):
+    near = spark.createDataFrame([("a", 1, "b"), ("b", 1, "a"), ("c", 1, "a")], "user_id string, rank int, neighbour_id string")
+    pairs = spark.createDataFrame([("a", "x"), ("a", "y"), ("b", "y"), ("b", "z"), ("b", "w")], "user_id string, query string")
+    found = {tuple(r) for r in reports.shared_queries(near, pairs).collect()}
+    assert found == {("a", 1, "b", 1, 2, 3), ("b", 1, "a", 1, 3, 2), ("c", 1, "a", 0, 0, 2)}

@@ -127,3 +127,28 @@ def test_resume_equals_uninterrupted_run(spark, sf001):
     assert_same_rows(got, expected)
     assert agg.run_resumable_aggregation(spark, src, out, units=4)
     assert len(got) == len({g[0] for g in got})
+
+
+def test_bad_lines_are_quarantined(spark, sf001, tmp_path):
+    lines = spark.read.parquet(f"{sf001}/assignment_lines.parquet")
+    good = textio.read_assignments(spark, sf001, str(tmp_path / "a"))
+    bad = spark.read.parquet(str(tmp_path / "a" / "quarantine"))
+    assert bad.count() > 0 and good.count() + bad.count() == lines.count()
+    textio.read_profiles(spark, sf001, str(tmp_path / "p"))
+    assert spark.read.parquet(str(tmp_path / "p" / "quarantine")).columns == ["line_id", "line", "reason"]
+
+
+def test_only_a_line_feed_ends_a_line(spark, tmp_path):
+    """Made-up texts: a query with a carriage return, and assignment lines that end in a line break."""
+    profiles = spark.createDataFrame([("u", ["a\rb", "c"])], "user_id string, keywords array<string>")
+    tf.write_profile_lines(profiles, str(tmp_path / "p"))
+    assert [tuple(r) for r in tf.read_profiles(tf.read_profile_files(spark, str(tmp_path / "p"))).select("user_id", "keywords").collect()] == [("u", ["a\rb", "c"])]
+    line = "u [1,2,3,4,5,6] 1"
+    found = tf.read_assignments(spark.createDataFrame([(1, line), (2, line + "\n"), (3, line + "\r")], "line_id long, line string"))
+    assert [r.line_id for r in found.collect()] == [1]
+
+
+def test_aggregation_refuses_any_existing_path(spark, sf001, tmp_path):
+    (tmp_path / "other").mkdir()
+    with pytest.raises(FileExistsError):
+        agg.run_keyword_aggregation(spark, f"{sf001}/search_log.parquet", str(tmp_path))
