@@ -104,7 +104,7 @@ def frequent_shingles(described: DataFrame) -> np.ndarray:
 
 
 def leading_columns(docs: DataFrame, frequent: np.ndarray, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
-    """The first n-grams of each distinct text in the global order: ``gram, key, size``."""
+    """The first n-grams of each distinct text in the global order: ``gram, key, size, place``."""
     sent = docs.sparkSession.sparkContext.broadcast(np.ascontiguousarray(frequent))
 
     def columns(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -133,9 +133,9 @@ def leading_columns(docs: DataFrame, frequent: np.ndarray, words: int = WORDS, p
                 sizes.append(n)
             if grams:
                 each = list(map(len, grams))
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(grams).view(np.int64)), pa.array(np.repeat(np.array(keys, np.int64), each)), pa.array(np.repeat(np.array(sizes, np.int32), each))], names=["gram", "key", "size"])
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(grams).view(np.int64)), pa.array(np.repeat(np.array(keys, np.int64), each)), pa.array(np.repeat(np.array(sizes, np.int32), each)), pa.array(np.concatenate([np.arange(n, dtype=np.int32) for n in each]))], names=["gram", "key", "size", "place"])
 
-    return docs.select("text").mapInArrow(columns, "gram long, key long, size int")
+    return docs.select("text").mapInArrow(columns, "gram long, key long, size int, place int")
 
 
 def _may_reach(percent: int) -> str:
@@ -144,6 +144,11 @@ def _may_reach(percent: int) -> str:
     return f"{100 + percent} * (shared + {outside}) >= {percent} * (m + n)"
 
 
+def _leaves_enough(place: str, size: str, other: str, percent: int) -> str:
+    """Whether a text's n-grams from ``place`` on suffice to reach the threshold with a text of size ``other``."""
+    return f"{100 + percent} * ({size} - {place}) >= {percent} * ({size} + {other})"
+
+
 def verified(docs: DataFrame, described: DataFrame, pairs: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
     """Those pairs ``a, b`` of set keys whose full sets reach the threshold."""
     keys = pairs.select(F.col("a").alias("key")).union(pairs.select("b")).distinct()
@@ -171,7 +176,7 @@ def verified(docs: DataFrame, described: DataFrame, pairs: DataFrame, words: int
 
 def _labelled(columns: DataFrame, groups: DataFrame) -> DataFrame:
     known = groups.select(F.col("node").alias("key"), F.col("component").alias("known"))
-    return columns.join(known, "key", "left").select("gram", "key", "size", "centre", F.coalesce("known", "key").alias("component"))
+    return columns.join(known, "key", "left").select("gram", "key", "size", "place", "centre", F.coalesce("known", "key").alias("component"))
 
 
 def _nearest_leads(columns: DataFrame, tried: DataFrame, percent: int) -> DataFrame:
@@ -212,12 +217,15 @@ def similar_groups(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
             break
         columns = cut_lineage(_labelled(columns, connected_components(links)))
 
-    apart = columns.withColumn("low", F.min("component").over(in_column)).withColumn("high", F.max("component").over(in_column)).filter("low < high").drop("low", "high")
-    apart = cut_lineage(apart)
+    # Two texts that reach the threshold share a column so early that enough of both follows it.
+    early = columns.withColumn("least", F.min("size").over(in_column)).filter(_leaves_enough("place", "size", "least", percent)).drop("least")
+    apart = cut_lineage(early.withColumn("low", F.min("component").over(in_column)).withColumn("high", F.max("component").over(in_column)).filter("low < high").drop("low", "high"))
     x, y = apart.alias("x"), apart.alias("y")
     fits = f"x.gram = y.gram and x.key < y.key and x.component <> y.component and 100 * least(x.size, y.size) >= {percent} * greatest(x.size, y.size)"
-    more = x.join(y, F.expr(fits)).select(F.col("x.key").alias("a"), F.col("y.key").alias("b"), F.col("x.size").alias("m"), F.col("y.size").alias("n"))
-    more = cut_lineage(more.groupBy("a", "b", "m", "n").agg(F.count("*").alias("shared")).filter(_may_reach(percent)))
+    fits += f" and {_leaves_enough('x.place', 'x.size', 'y.size', percent)} and {_leaves_enough('y.place', 'y.size', 'x.size', percent)}"
+    more = x.join(y, F.expr(fits)).select(F.col("x.key").alias("a"), F.col("y.key").alias("b"), F.col("x.size").alias("m"), F.col("y.size").alias("n"), (F.col("x.size") - F.col("x.place") - 1).alias("after_a"), (F.col("y.size") - F.col("y.place") - 1).alias("after_b"))
+    more = more.groupBy("a", "b", "m", "n").agg(F.count("*").alias("shared"), F.min("after_a").alias("after_a"), F.min("after_b").alias("after_b"))
+    more = cut_lineage(more.filter(f"{100 + percent} * (shared + least(after_a, after_b)) >= {percent} * (m + n)"))
     if not more.isEmpty():
         links = cut_lineage(links.union(verified(docs, described, more, words, percent)))
     groups = connected_components(links)
