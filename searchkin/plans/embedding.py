@@ -101,9 +101,10 @@ def embedding_clustering_job(spark: SparkSession, data_dir: str, out_dir: str |
     """Profiles to learned user vectors, K-Means labels and assignment lines.
 
     Trains Word2Vec over the profile lines (sorted by user id), embeds each
-    user as the mean of the saved word vectors, fits K-Means (k=3, seed 1),
-    labels users with the nearest saved centroid, keeps one user per vector
-    (the greatest id) and writes assignment lines. Both models are saved.
+    line as the mean of the saved word vectors, fits K-Means (k=3, seed 1),
+    takes the last line of a user who has several, labels users with the
+    nearest saved centroid, keeps one user per vector (the greatest id) and
+    writes assignment lines. Both models are saved.
     """
     out = out_dir or new_work_dir(spark, "embedding_clustering")
     profiles = tf.read_profiles(read_table(spark, data_dir, "profile_lines"))
@@ -111,10 +112,10 @@ def embedding_clustering_job(spark: SparkSession, data_dir: str, out_dir: str |
     KeywordEmbedding.from_word2vec(model).save(f"{out}/embedding_model")
     saved = KeywordEmbedding.load(spark, f"{out}/embedding_model")
     users = emb.embed_keyword_lists(profiles, saved.vectors, ["line_id", "user_id"])
-    users = users.select("user_id", "vector")
     _, centers = cl.fit_kmeans(users, k=k)
     ClusterModel(centers).save(spark, f"{out}/cluster_model")
-    labelled = _label(users, ClusterModel.load(spark, f"{out}/cluster_model").centers)
+    latest = users.groupBy("user_id").agg(F.max_by("vector", "line_id").alias("vector"))
+    labelled = _label(latest, ClusterModel.load(spark, f"{out}/cluster_model").centers)
     kept = pts.dedupe_by_vector(labelled.select("user_id", "vector", "cluster"))
     tf.write_assignment_lines(kept, f"{out}/assignments")
     return kept

@@ -50,8 +50,9 @@ def use_shared_folder(spark: SparkSession) -> str:
 
     Executors reach the warehouse in any case, unlike a temporary folder of the driver's machine.
     """
-    if not spark.conf.get("spark.checkpoint.dir", None):
-        spark.conf.set("spark.checkpoint.dir", spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/job_state")
+    if not spark.conf.get("spark.checkpoint.dir", None) and not spark.sparkContext.getCheckpointDir():
+        # The setting itself is fixed once a session runs; the context's folder is not.
+        spark.sparkContext.setCheckpointDir(spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/job_state")
     return checkpoint_root(spark)
 
 

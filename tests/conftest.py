@@ -29,7 +29,7 @@ def spark():
                                   "spark.driver.memory": "8g"})
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="searchkin-ckpt-"))
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="searchkin-ckpt-"))
     yield session
 
 

@@ -89,3 +89,10 @@ def test_embedding_clustering_job_laws(spark, sf0001):
         assert r.cluster == int(np.argmin(d))
     lines = spark.read.text(f"{out_dir}/assignments").count()
     assert lines == len(out)
+
+
+def test_clustering_job_has_one_row_per_user(spark, tmp_path):
+    lines = [(i, "part-0", f"user{i % 6}\t word{i} word{i % 4}") for i in range(12)]
+    spark.createDataFrame(lines, "line_id long, source_file string, line string").write.parquet(f"{tmp_path}/profile_lines.parquet")
+    found = [r.user_id for r in plans.embedding_clustering_job(spark, str(tmp_path)).collect()]
+    assert sorted(found) == [f"user{i}" for i in range(6)]
