@@ -5,9 +5,11 @@ bigram models with the same vocabulary and the same smoothing, so their losses c
 compared word by word. A document's score is its mean target loss minus its mean
 background loss: the lower, the more it reads like the target.
 
-The vocabulary is the corpus's most frequent words; other words share one entry. Pairs
-are counted in a table of fixed size by hash. All texts are counted, whole; the tables'
-sizes alone are fixed, so that every task can hold them.
+Every distinct word and every distinct pair of the corpus has its own counts, told apart
+by 63-bit hashes. The counts never meet in one place. Texts are worked on in chunks of a
+few MB. Each chunk sends its distinct words and pairs to the range of hashes they fall in,
+and gets back their counts in the whole corpus. A frequent word thus comes once from each
+chunk, not once from each text, and the number of ranges grows with the corpus.
 
 Null and blank texts have no words and score 0. Without target texts, all scores are 0.
 Repeated documents count and score each, and an empty table gives an empty result.
@@ -16,7 +18,6 @@ Repeated documents count and score each, and an empty table gives an empty resul
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -25,113 +26,134 @@ from pyspark.sql import functions as F
 
 from searchkin.llm.corpus import read_documents, read_labels
 from searchkin.llm.textarrays import WordHasher, mix, slices
+from searchkin.session import cut_lineage
 
-VOCABULARY = 1 << 16
-PAIRS = 1 << 20
 #: How many observations the single-word model weighs against the pair counts.
 SMOOTHING = 4.0
+#: About so many words and pairs, as sent by all chunks, are added up at once.
+RANGE = 1 << 20
+#: Stands before the first word of each text. Words have even keys, pairs odd ones.
+START = np.uint64(0)
 
+CHUNK = "doc_id array<long>, target array<boolean>, length array<int>, words binary, places binary, n_words long, n_target long, n_keys long"
+COUNTS = "chunk long, range int, n binary, n_target binary, vocabulary long"
+SCORES = "doc_id long, n_words long, target_loss double, background_loss double, score double"
 
-def count_words(docs: DataFrame) -> DataFrame:
-    """How often each word hash occurs in the whole corpus: ``word, n``."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher = WordHasher()
-        for batch in batches:
-            for _, part in slices(batch.column("text"), 16 << 20):
-                words, n = np.unique(hasher.words(part)[0], return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(n)], names=["word", "n"])
+def _packed(x: np.ndarray) -> bytes:
+    """The bytes of ``x``, first bytes first, so that the empty high ones of small numbers compress well."""
+    return x.view(np.uint8).reshape(-1, x.itemsize).T.tobytes()
+
 
-    return docs.select("text").mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
+def _unpacked(data: bytes, kind: type) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
 
 
-class Vocabulary:
-    """Ids of the most frequent words; 0 stands for all others."""
+class Chunk:
+    """The words of some texts, and the distinct keys of these words and their pairs."""
 
-    def __init__(self, words: np.ndarray) -> None:
-        self.words = np.sort(words.astype(np.int64).view(np.uint64))
+    def __init__(self, row: dict) -> None:
+        self.doc_id, self.length = row["doc_id"], np.array(row["length"], dtype=np.int64)
+        self.target = np.array(row["target"], dtype=bool)
+        words, at = _unpacked(row["words"], np.uint64), _unpacked(row["places"], np.int32)
+        self.first = (np.cumsum(self.length) - self.length)[self.length > 0]
+        hashes = words[at]
+        pairs = mix(mix(self._before(hashes, START)) + hashes) | np.uint64(1)
+        self.keys, place = np.unique(np.concatenate([[START], words, pairs]), return_inverse=True)
+        #: Where the keys have each word, the one before it and the pair of both.
+        self.word, self.pair = place[1 : len(words) + 1][at], place[len(words) + 1 :]
+        self.before = self._before(self.word, place[0])
 
-    def ids(self, hashes: np.ndarray) -> np.ndarray:
-        if not len(self.words):
-            return np.zeros(len(hashes), dtype=np.int64)
-        at = np.minimum(np.searchsorted(self.words, hashes), len(self.words) - 1)
-        return np.where(self.words[at] == hashes, at + 1, 0)
+    def _before(self, x: np.ndarray, start: int) -> np.ndarray:
+        out = np.roll(x, 1)
+        out[self.first] = start
+        return out
 
+    def counts(self) -> tuple[np.ndarray, np.ndarray]:
+        """How often each key occurs in all texts of the chunk, and in its target texts."""
+        found = np.concatenate([self.word, self.pair, self.before[self.first]])
+        wanted = np.repeat(self.target, self.length)
+        chosen = np.concatenate([wanted, wanted, wanted[self.first]])
+        return np.bincount(found, minlength=len(self.keys)), np.bincount(found[chosen], minlength=len(self.keys))
 
-def _cells(ids: np.ndarray, starts: np.ndarray, pairs: int) -> tuple[np.ndarray, np.ndarray]:
-    """The pair cell that each word completes, and the word before it; a text's first word follows id 0."""
-    before = np.insert(ids[:-1], 0, 0) if len(ids) else ids
-    first = starts[:-1][np.diff(starts) > 0]
-    before[first] = 0
-    return (mix(before.astype(np.uint64) << np.uint64(20) | ids.astype(np.uint64)) % np.uint64(pairs)).astype(np.int64), before
+    def mean_losses(self, n: np.ndarray, total: int, vocabulary: int) -> np.ndarray:
+        """Each text's mean loss under the model with counts ``n`` of the keys."""
+        alone = (n[self.word] + 0.5) / (total + 0.5 * vocabulary)
+        losses = -np.log((n[self.pair] + SMOOTHING * alone) / (n[self.before] + SMOOTHING))
+        of = np.repeat(np.arange(len(self.length)), self.length)
+        return np.bincount(of, weights=losses, minlength=len(self.length)) / np.maximum(self.length, 1)
 
 
-def count_ngrams(docs: DataFrame, vocabulary: Vocabulary, pairs: int = PAIRS) -> DataFrame:
-    """Counts of words and pairs in all texts, and in those with ``target``: ``cell, n, n_target``."""
-    sent = docs.sparkSession.sparkContext.broadcast(vocabulary)
+def split_into_chunks(docs: DataFrame) -> DataFrame:
+    """All texts as numbered words, a few MB of text to a row. The table is written, so that chunks keep their number."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher, size = WordHasher(), len(sent.value.words) + 1
-        n = np.zeros((2, size + pairs), dtype=np.int64)
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hasher = WordHasher()
         for batch in batches:
-            chosen = batch.column("target").to_numpy(zero_copy_only=False)
             for row, part in slices(batch.column("text")):
                 hashes, starts = hasher.words(part)
-                ids = sent.value.ids(hashes)
-                cells = np.concatenate([ids, size + _cells(ids, starts, pairs)[0]])
-                target = np.tile(np.repeat(chosen[row : row + len(part)], np.diff(starts)), 2)
-                n[0] += np.bincount(cells, minlength=n.shape[1])
-                n[1] += np.bincount(cells[target], minlength=n.shape[1])
-        used = np.flatnonzero(n[0])
-        for i in range(0, len(used), 1 << 16):
-            k = used[i : i + (1 << 16)]
-            yield pa.RecordBatch.from_arrays([pa.array(k.astype(np.int32)), pa.array(n[0, k]), pa.array(n[1, k])], names=["cell", "n", "n_target"])
-
-    found = docs.select("text", "target").mapInArrow(count, "cell int, n long, n_target long")
-    return found.groupBy("cell").agg(F.sum("n").alias("n"), F.sum("n_target").alias("n_target"))
+                words, at = np.unique(hashes & ~np.uint64(1), return_inverse=True)
+                length, target = np.diff(starts), batch.column("target").slice(row, len(part))
+                n_target = int(length[target.to_numpy(zero_copy_only=False)].sum())
+                lists = [pa.ListArray.from_arrays(pa.array([0, len(part)], pa.int32()), pa.concat_arrays([x])) for x in (batch.column("doc_id").slice(row, len(part)), target, pa.array(length.astype(np.int32)))]
+                rest = [_packed(words), _packed(at.astype(np.int32)), len(at), n_target, len(words) + len(at)]
+                yield pa.RecordBatch.from_arrays([*lists, *(pa.array([x]) for x in rest)], names=["doc_id", "target", "length", "words", "places", "n_words", "n_target", "n_keys"])
 
+    return cut_lineage(docs.select("doc_id", "text", "target").mapInArrow(split, CHUNK).withColumn("chunk", F.monotonically_increasing_id()))
 
-@dataclass
-class NgramModel:
-    """Word and pair counts with the loss of each word."""
 
-    words: np.ndarray
-    pairs: np.ndarray
+def count_keys(chunks: DataFrame, ranges: int) -> DataFrame:
+    """For each chunk and range of keys, how often the chunk's keys occur in the corpus.
 
-    def losses(self, ids: np.ndarray, before: np.ndarray, cells: np.ndarray) -> np.ndarray:
-        alone = (self.words[ids] + 0.5) / (self.words.sum() + 0.5 * len(self.words))
-        seen = self.words[before]
-        together = np.minimum(self.pairs[cells], np.minimum(seen, self.words[ids]))
-        return -np.log((together + SMOOTHING * alone) / (seen + SMOOTHING))
+    ``vocabulary`` adds up to the number of distinct words.
+    """
+    edges = np.array([(i << 64) // ranges for i in range(1, ranges)], dtype=np.uint64)
 
-
-def entropy_differences(docs: DataFrame, vocabulary: int = VOCABULARY, pairs: int = PAIRS) -> DataFrame:
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(len(batch)):
+                row = batch.slice(i, 1).to_pylist()[0]
+                chunk = Chunk(row)
+                n, n_target = chunk.counts()
+                cuts = [0, *np.searchsorted(chunk.keys, edges), len(chunk.keys)]
+                parts = [(k, slice(a, b)) for k, (a, b) in enumerate(zip(cuts, cuts[1:])) if a < b]
+                packed = [pa.array([_packed(x[part]) for _, part in parts]) for x in (chunk.keys, n, n_target)]
+                yield pa.RecordBatch.from_arrays([pa.array([row["chunk"]] * len(parts)), pa.array([k for k, _ in parts], pa.int32()), *packed], names=["chunk", "range", "keys", "n", "n_target"])
+
+    def add(sent: pa.Table) -> pa.Table:
+        keys = [_unpacked(x.as_py(), np.uint64) for x in sent["keys"]]
+        ends = np.cumsum([len(x) for x in keys])[:-1]
+        distinct, place = np.unique(np.concatenate(keys), return_inverse=True)
+        out = []
+        for name in ("n", "n_target"):
+            n = np.concatenate([_unpacked(x.as_py(), np.int64) for x in sent[name]])
+            total = np.bincount(place, weights=n).astype(np.int64)
+            out.append(pa.array([_packed(x) for x in np.split(total[place], ends)]))
+        vocabulary = np.zeros(len(keys), dtype=np.int64)
+        vocabulary[0] = np.count_nonzero((distinct & np.uint64(1) == 0) & (distinct != START))
+        return pa.table([sent["chunk"], sent["range"], *out, pa.array(vocabulary)], names=["chunk", "range", "n", "n_target", "vocabulary"])
+
+    sent = chunks.select("chunk", "target", "doc_id", "length", "words", "places").mapInArrow(send, "chunk long, range int, keys binary, n binary, n_target binary")
+    return cut_lineage(sent.groupBy("range").applyInArrow(add, COUNTS))
+
+
+def entropy_differences(docs: DataFrame) -> DataFrame:
     """``doc_id, n_words, target_loss, background_loss, score`` of all ``docs``; ``target`` marks the target texts."""
     docs = docs.select("doc_id", F.col("text").cast("string").alias("text"), F.coalesce("target", F.lit(False)).alias("target"))
-    top = count_words(docs).orderBy(F.desc("n"), "word").limit(vocabulary - 1).select("word").toArrow()
-    words = Vocabulary(top["word"].to_numpy())
-    size = len(words.words) + 1
-    found = count_ngrams(docs, words, pairs).toArrow()
-    n = np.zeros((2, size + pairs), dtype=np.float32)
-    n[:, found["cell"].to_numpy()] = np.stack([found["n"].to_numpy(), found["n_target"].to_numpy()])
-    sent = docs.sparkSession.sparkContext.broadcast((words, n))
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher, (known, counts) = WordHasher(), sent.value
-        background, target = (NgramModel(x[:size], x[size:]) for x in counts)
-        for batch in batches:
-            for row, part in slices(batch.column("text")):
-                hashes, starts = hasher.words(part)
-                ids = known.ids(hashes)
-                cells, before = _cells(ids, starts, pairs)
-                length = np.diff(starts)
-                of = np.repeat(np.arange(len(part)), length)
-                mean = lambda model: np.bincount(of, weights=model.losses(ids, before, cells), minlength=len(part)) / np.maximum(length, 1)
-                wanted, usual = mean(target), mean(background)
-                difference = wanted - usual if target.words.any() else np.zeros(len(part))
-                yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(row, len(part)), pa.array(length), pa.array(wanted), pa.array(usual), pa.array(difference)], names=["doc_id", "n_words", "target_loss", "background_loss", "score"])
-
-    return docs.select("doc_id", "text").mapInArrow(score, "doc_id long, n_words long, target_loss double, background_loss double, score double")
+    chunks = split_into_chunks(docs)
+    n_words, n_target, n_keys = (x or 0 for x in chunks.agg(F.sum("n_words"), F.sum("n_target"), F.sum("n_keys")).first())
+    counts = count_keys(chunks, max(docs.sparkSession.sparkContext.defaultParallelism, n_keys // RANGE))
+    vocabulary = counts.agg(F.sum("vocabulary")).first()[0] or 0
+
+    def score(texts: pa.Table, counts: pa.Table) -> pa.Table:
+        chunk, counts = Chunk(texts.to_pylist()[0]), counts.sort_by("range")
+        n, wanted = (np.concatenate([_unpacked(x.as_py(), np.int64) for x in counts[name]]) for name in ("n", "n_target"))
+        usual, target = chunk.mean_losses(n, n_words, vocabulary), chunk.mean_losses(wanted, n_target, vocabulary)
+        difference = target - usual if n_target else np.zeros(len(usual))
+        return pa.table([pa.array(chunk.doc_id, pa.int64()), pa.array(chunk.length), pa.array(target), pa.array(usual), pa.array(difference)], names=["doc_id", "n_words", "target_loss", "background_loss", "score"])
+
+    texts = chunks.select("chunk", "doc_id", "target", "length", "words", "places").groupBy("chunk")
+    return texts.cogroup(counts.drop("vocabulary").groupBy("chunk")).applyInArrow(score, SCORES)
 
 
 def likeness_to_good_texts(spark: SparkSession, data_dir: str) -> DataFrame:

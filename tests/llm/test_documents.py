@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import collections
+import math
 import random
 import re
 
@@ -146,3 +147,26 @@ def test_scoring_prefers_texts_like_the_target(documents, odd):
     assert max(r.score for r in found if r.doc_id % 4 == 0) < min(r.score for r in found if r.doc_id % 4)
     assert entropy_differences(odd.withColumn("target", F.lit(None).cast("boolean"))).filter("score <> 0").isEmpty()
     assert entropy_differences(documents([]).withColumn("target", F.lit(True))).count() == 0
+
+
+def losses_by_hand(texts, chosen):
+    """Mean loss of each text under the model counted on the ``chosen`` ones."""
+    words = [WORD.findall((t or "").lower()) for t in texts]
+    single, pairs = collections.Counter(), collections.Counter()
+    for i in chosen:
+        single.update(words[i] and [None, *words[i]])
+        pairs.update(zip([None, *words[i]], words[i]))
+    total, vocabulary = sum(n for w, n in single.items() if w), len({w for x in words for w in x})
+    loss = lambda a, b: -math.log((pairs[a, b] + 4 * (single[b] + 0.5) / (total + 0.5 * vocabulary)) / (single[a] + 4))
+    return [sum(map(loss, [None, *x], x)) / max(1, len(x)) for x in words]
+
+
+def test_scoring_counts_every_word_and_pair(documents):
+    pick = random.Random(10)
+    texts = [" ".join(str(pick.randrange(pick.choice([30, 10**6]))) for _ in range(1500)) for _ in range(120)] + [None, " ", "Once ONCE once"]
+    assert len({w for t in texts[:120] for w in t.split()}) > 1 << 16
+    found = entropy_differences(documents(list(enumerate(texts))).repartition(5).withColumn("target", F.expr("doc_id % 8 = 0"))).collect()
+    usual, target = losses_by_hand(texts, range(len(texts))), losses_by_hand(texts, range(0, len(texts), 8))
+    assert sorted(r.doc_id for r in found) == list(range(len(texts)))
+    for r in found:
+        assert (r.background_loss, r.target_loss, r.score) == pytest.approx((usual[r.doc_id], target[r.doc_id], target[r.doc_id] - usual[r.doc_id]))
