@@ -1,14 +1,13 @@
 """Drop boilerplate lines: those that a large share of a site's pages have.
 
 Per site, the pages that contain a line are divided by all its pages. Lines above
-the ratio go. Lines are compared by a 64-bit hash within their site, without the
-white space around them. A page that consists mostly of such lines is a copy of other
-pages rather than a page with a frame around it; it stays whole, so that removing
-copies later can keep one of them.
+the ratio go, from every page. Lines are compared by a 64-bit hash within their site,
+without the white space around them. Pages with the same lines count as one, so that
+copies of a page don't make its own lines look like boilerplate.
 
 Blank lines stay and count for nothing. Null texts stay null. Documents without a
-site count as one site. Repeated documents count each. An empty table gives an empty
-result, and further columns pass through.
+site count as one site. Repeated documents are returned each. An empty table gives an
+empty result, and further columns pass through.
 """
 
 from __future__ import annotations
@@ -23,8 +22,6 @@ from searchkin.session import cut_lineage
 RATIO = 0.05
 #: Fewer pages than this prove nothing, however small the site.
 LEAST_PAGES = 5
-#: A page with more than this share of its characters in such lines stays whole.
-WHOLE = 0.5
 
 
 def _line_hash(line: Column) -> Column:
@@ -40,10 +37,10 @@ def boilerplate_lines(docs: DataFrame, site: str = "source", ratio: float = RATI
 
     A site has at most its mean number of lines a page, divided by ``ratio``, of them.
     """
-    pages = docs.select(_site(site).alias("site"), F.split("text", "\n").alias("lines"))
+    lines = F.array_distinct(F.transform(F.filter(F.split("text", "\n"), lambda x: F.trim(x) != ""), _line_hash))
+    pages = docs.select(_site(site).alias("site"), lines.alias("lines")).distinct()
     totals = pages.groupBy("site").agg(F.count("*").alias("pages"))
-    lines = F.array_distinct(F.transform(F.filter("lines", lambda x: F.trim(x) != ""), _line_hash))
-    counts = pages.select("site", F.explode(lines).alias("line")).groupBy("site", "line").agg(F.count("*").alias("found"))
+    counts = pages.select("site", F.explode("lines").alias("line")).groupBy("site", "line").agg(F.count("*").alias("found"))
     often = counts.filter(F.col("found") >= LEAST_PAGES).join(totals, "site").filter(F.col("found") > ratio * F.col("pages"))
     return often.groupBy("site").agg(F.collect_list("line").alias("lines"))
 
@@ -55,11 +52,8 @@ def drop_boilerplate(docs: DataFrame, site: str = "source", ratio: float = RATIO
     kept = F.filter("_lines", lambda x: (F.trim(x) == "") | ~F.array_contains("_known", _line_hash(x)))
     kept = F.when(F.col("_known").isNull(), F.col("_lines")).otherwise(kept)
     out = lines.withColumn("_kept", kept)
-    text = F.array_join("_kept", "\n")
-    out = out.withColumn("_whole", F.length(text) < (1 - WHOLE) * F.length("text"))
-    dropped = F.when(F.col("_whole"), 0).otherwise(F.size("_lines") - F.size("_kept"))
-    out = out.withColumn("_dropped", F.coalesce(dropped, F.lit(0)))
-    return out.withColumn("text", F.when(F.col("_dropped") > 0, text).otherwise(F.col("text"))).select(*docs.columns, "_dropped")
+    out = out.withColumn("_dropped", F.coalesce(F.size("_lines") - F.size("_kept"), F.lit(0)))
+    return out.withColumn("text", F.when(F.col("_dropped") > 0, F.array_join("_kept", "\n")).otherwise(F.col("text"))).select(*docs.columns, "_dropped")
 
 
 def documents_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:

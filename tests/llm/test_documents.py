@@ -74,13 +74,15 @@ def test_overlaps_tolerate_two_exchanged_words(spark, documents):
     assert {r.doc_id for r in without_overlaps(docs, benchmark).collect()} == {3, 4, 5, 6}
 
 
-def test_boilerplate_lines_go_and_copies_stay(documents):
+def test_boilerplate_lines_go_and_lines_of_copies_stay(documents):
     pages = [(i, f"Home | News\n{'text of page ' * 5}{i}\n\nimprint", "site") for i in range(20)]
     copies = [(100 + i, "one long line that all copies of a page have in common\nHome | News", "site") for i in range(20)]
     other = [(200, "Home | News\nalone", "small"), (201, None, "small"), (202, "", None)]
-    found = {r.doc_id: r for r in drop_boilerplate(documents(pages + copies + other)).collect()}
+    short = [(300, "Home | News\nshort\nHome | News\nimprint", "site"), (301, "imprint", "site")]
+    found = {r.doc_id: r for r in drop_boilerplate(documents(pages + copies + other + short)).collect()}
     assert found[3].text == f"{'text of page ' * 5}3\n" and found[3]._dropped == 2
-    assert found[105].text == copies[5][1]
+    assert all(found[i].text == "one long line that all copies of a page have in common" for i in range(100, 120))
+    assert (found[300].text, found[300]._dropped) == ("short", 3) and (found[301].text, found[301]._dropped) == ("", 1)
     assert found[200].text == "Home | News\nalone" and found[201].text is None and found[202].text == ""
 
 
