@@ -124,7 +124,7 @@ def signature_rules() -> tuple[Rule, ...]:
 
 
 #: Every rule's match holds one of these, so a text without them needs no rule.
-_GATE = r"licen[sc]e|copyright|reserved|warrant|permission|redistribution|public domain|general|gpl|commons|cc0|(^|[\x00-/:-`{-\x7f])cc[\x00-/:-`{-\x7f]"
+_GATE = r"licen[sc]e|copyright|reserved|warrant|permission|redistribution|domain|general|gpl|commons|cc0|(^|[\x00-/:-`{-\x7f])cc[\x00-/:-`{-\x7f]"
 
 
 def detect(text: str) -> list[tuple[int, int, Rule]]:

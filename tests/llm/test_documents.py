@@ -133,6 +133,8 @@ def test_statistics_equal_brute_force(documents):
     ("See: GNU General Public License, version 3. All rights reserved.", "gpl,reserved", "gpl,reserved", (2, 7)),
     ("Released under CC-BY-NC 4.0", "cc-by,cc-by-nc", "cc-by", (2, 2)),
     ("accby generally", "", "", (None, None)),
+    ("This text is in the public-domain.", "public-domain", "", (None, None)),
+    ("Dedicated to the public\ndomain by its author.", "public-domain", "", (None, None)),
     (None, "", "", (None, None)),
 ])
 def test_license_notices(documents, text, labels, base, places):
