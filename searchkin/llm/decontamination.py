@@ -7,9 +7,11 @@ which at most two differ is an overlap. Any such stretch holds an intact seed, s
 the search misses none. The whole search is one scan of the documents.
 
 Words are runs of letters and digits, in lower case. A passage of 8 to 12 words is
-one stretch, with as many exchanges as fit in proportion; a shorter one says too
-little and is never reported. Null texts hold nothing. Repeated passages and
-documents are reported each. Empty tables give an empty result.
+one stretch in which one word may differ. It has two more seeds, so that one stays
+intact whichever word that is. A shorter passage is found where all its words stand
+in a row. Short passages take further scans, made only if the test has any. Null
+texts hold nothing. Repeated passages and documents are reported each. Empty tables
+give an empty result.
 """
 
 from __future__ import annotations
@@ -22,6 +24,8 @@ from searchkin.session import cut_lineage
 
 #: The words that a seed looks at, counted from its first.
 SEED = (0, 1, 4, 6, 7)
+#: Seeds for short passages. Of any eight words, each is ignored by one of these or by ``SEED``.
+SHORT_SEEDS = ((2, 3, 5, 6, 7), (0, 1, 2, 3, 5))
 STRETCH = 13
 EXCHANGED = 2
 #: Most seeds of test passages that are sent to every task, about 100 MB. More are joined by a shuffle.
@@ -30,13 +34,21 @@ SENT = 2_000_000
 
 def _words(text: str) -> Column:
     words = F.split(F.lower(F.coalesce(F.col(text).cast("string"), F.lit(""))), r"[^\p{L}\p{N}]+")
-    return F.transform(words, lambda w: F.xxhash64(w))
+    return F.transform(F.filter(words, lambda w: w != ""), lambda w: F.xxhash64(w))
 
 
-def _seeds(words: Column) -> Column:
+def _seeds(words: Column, seed: tuple[int, ...]) -> Column:
     """The seed hash at each word where a whole seed fits."""
-    last = F.size(words) - SEED[-1] - 1
-    return F.when(last >= 0, F.transform(F.sequence(F.lit(0), last), lambda i: F.xxhash64(*[F.get(words, i + k) for k in SEED])))
+    last = F.size(words) - seed[-1] - 1
+    return F.when(last >= 0, F.transform(F.sequence(F.lit(0), last), lambda i: F.xxhash64(*[F.get(words, i + k) for k in seed])))
+
+
+def _hits(words: DataFrame, items: DataFrame, seed: tuple[int, ...]) -> DataFrame:
+    """Documents and passages that agree in a seed, and where it stands in both: ``at, item_at``."""
+    items = cut_lineage(items.select("item_id", "item", F.posexplode(_seeds(F.col("item"), seed)).alias("item_at", "seed")))
+    if items.count() <= SENT:
+        items = F.broadcast(items)
+    return words.select("doc_id", "words", F.posexplode(_seeds(F.col("words"), seed)).alias("at", "seed")).join(items, "seed")
 
 
 def overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -46,12 +58,13 @@ def overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     alignment, ``n_equal`` those that agree.
     """
     items = benchmark.select("item_id", _words("text").alias("item"))
-    items = items.select("item_id", "item", F.posexplode(_seeds(F.col("item"))).alias("item_at", "seed"))
-    items = cut_lineage(items)
-    if items.count() <= SENT:
-        items = F.broadcast(items)
     words = docs.select("doc_id", _words("text").alias("words"))
-    hits = words.select("doc_id", "words", F.posexplode(_seeds(F.col("words"))).alias("at", "seed")).join(items, "seed")
+    n_words = F.size("item")
+    short = sorted(r.n for r in items.select(n_words.alias("n")).filter((F.col("n") > 0) & (F.col("n") < STRETCH)).distinct().collect())
+    hits = _hits(words, items, SEED)
+    if short and short[-1] > SEED[-1]:
+        for seed in SHORT_SEEDS:
+            hits = hits.union(_hits(words, items.filter(n_words.between(SEED[-1] + 1, STRETCH - 1)), seed))
     # 1 where the passage's word stands in the document at this alignment, from the first that can.
     shift = F.col("at") - F.col("item_at")
     begin = F.greatest(F.lit(0), -shift)
@@ -64,6 +77,10 @@ def overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     total = lambda part: F.aggregate(part, F.lit(0), lambda a, b: a + b)
     found = F.when(last >= 0, F.exists(F.sequence(F.lit(0), last), lambda i: total(F.slice("equal", i + 1, F.col("stretch"))) >= enough))
     hits = hits.filter(found).select("doc_id", "item_id", F.struct(total(F.col("equal")).alias("n_equal"), F.size("equal").alias("n_words"), "item_words").alias("best"))
+    for n in short:
+        if n <= SEED[-1]:
+            whole = F.struct(F.lit(n).alias("n_equal"), F.lit(n).alias("n_words"), F.lit(n).alias("item_words"))
+            hits = hits.union(_hits(words, items.filter(n_words == n), tuple(range(n))).select("doc_id", "item_id", whole.alias("best")))
     best = hits.groupBy("doc_id", "item_id").agg(F.max("best").alias("best"))
     return best.select("doc_id", "item_id", "best.n_words", "best.n_equal", "best.item_words")
 

@@ -74,6 +74,23 @@ def test_overlaps_tolerate_two_exchanged_words(spark, documents):
     assert {r.doc_id for r in without_overlaps(docs, benchmark).collect()} == {3, 4, 5, 6}
 
 
+def test_overlaps_find_short_passages(spark, documents):
+    pick = random.Random(3)
+    around = sentence(pick, 20)
+    items = {n: sentence(pick, n).split() for n in (1, 3, 7, 8, 10, 12)}
+    rows, expected = [], set()
+    for n, item in items.items():
+        for k in range(-1, n):
+            words = [w if i != k else "other" for i, w in enumerate(item)]
+            rows.append((100 * n + k + 1, f'{around} "{" ".join(words)}" {around}'))
+            if k < 0 or n >= 8:
+                expected.add((100 * n + k + 1, n, n - (k >= 0), n))
+        twice = ["other", *item[1:-1], "other"]
+        rows.append((100 * n + 50, " ".join(twice)))
+    benchmark = spark.createDataFrame([(n, f'"{" ".join(item)}."') for n, item in items.items()] + [(0, " ... ")], "item_id long, text string")
+    assert {(r.doc_id, r.item_id, r.n_equal, r.item_words) for r in overlaps(documents(rows), benchmark).collect()} == expected
+
+
 def test_boilerplate_lines_go_and_lines_of_copies_stay(documents):
     pages = [(i, f"Home | News\n{'text of page ' * 5}{i}\n\nimprint", "site") for i in range(20)]
     copies = [(100 + i, "one long line that all copies of a page have in common\nHome | News", "site") for i in range(20)]
