@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 
 import pytest
-from conftest import assert_same_rows
+from helpers import assert_same_rows
 
 from searchkin.operators import edits
 from searchkin.plans import edits as plans

@@ -6,7 +6,7 @@ import math
 
 import numpy as np
 import pytest
-from conftest import assert_matches_sql, duck
+from helpers import assert_matches_sql, duck
 
 from searchkin.operators import clustering as cl
 from searchkin.plans import embedding as plans

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pytest
-from conftest import assert_matches_sql, assert_same_rows
+from helpers import assert_matches_sql, assert_same_rows
 
 from searchkin.operators import keywords as kw
 from searchkin.plans import keywords as plans

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
-from conftest import assert_matches_sql, assert_same_rows, duck
+from helpers import assert_matches_sql, assert_same_rows, duck
 
 from searchkin.operators import neighbours as nb
 from searchkin.plans import embedding as embplans

@@ -6,7 +6,7 @@ import math
 
 import numpy as np
 import pytest
-from conftest import assert_matches_sql
+from helpers import assert_matches_sql
 from pyspark.sql import functions as F
 
 from searchkin.operators import clustering as cl

@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
-from conftest import assert_matches_sql
+from helpers import assert_matches_sql
 
 from searchkin.plans import reports
 

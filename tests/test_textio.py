@@ -8,7 +8,7 @@ import re
 
 import numpy as np
 import pytest
-from conftest import assert_matches_sql, assert_same_rows, duck
+from helpers import assert_matches_sql, assert_same_rows, duck
 
 from searchkin.plans import aggregation as agg
 from searchkin.plans import keywords as kwplans
