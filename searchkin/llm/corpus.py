@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 LABELS = "doc_id long, quality int, toxic int"
 BENCHMARK = "item_id long, text string"
+PAGES = "page_id long, url string, html string"
 
 
 def _read(spark: SparkSession, data_dir: str, name: str, schema: str) -> DataFrame:
@@ -26,3 +27,8 @@ def read_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test passages that must not occur in training data."""
     return _read(spark, data_dir, "benchmark", BENCHMARK)
+
+
+def read_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw web pages with their URLs."""
+    return _read(spark, data_dir, "pages", PAGES)
