@@ -88,6 +88,8 @@ class TextEncoder:
     each piece in one of two slots; when the table fills, it starts afresh.
     """
 
+    _cuts = staticmethod(cuts)
+
     def __init__(self, path: str) -> None:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_file(path)
@@ -140,7 +142,7 @@ class TextEncoder:
             self._forget()
         data, starts = joined_bytes(texts)
         ends = starts[1:] - 1  # the added line feed is a piece of its own, dropped below
-        cut = cuts(data)
+        cut = self._cuts(data)
         cut[starts[:-1]] = cut[ends] = True
         at = np.flatnonzero(cut)
         keys = span_hashes(data, at, self._values) | np.uint64(1)
