@@ -142,9 +142,9 @@ class AlignedTexts:
         self.n_groups = total(self.common, np.append(0, np.cumsum(self.n_b)))
 
     def links(self) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of every overlapping pair: first those of each token of A, then those that only the end of one of B shows."""
-        rest = ~self.common
-        return np.append(self.a, self.a[self.in_a[rest]]), np.append(self.b[self.in_b], self.b[rest])
+        """Both ids of every overlap in one number: those at the end of each token of A, and the others, at ends of B alone."""
+        rest, a = ~self.common, self.a.astype(np.int64) << 32
+        return a | self.b[self.in_b], a[self.in_a[rest]] | self.b[rest]
 
     def group_hashes(self) -> list[str]:
         """Hash of each text's groups, written as ``a1,a2|b1;a3|b2,b3``; empty for texts without tokens."""
@@ -166,6 +166,10 @@ class AlignedTexts:
         characters = memoryview(characters)
         return [hashlib.sha256(characters[x:y]).hexdigest() if x < y else "" for x, y in zip(at, at[1:])]
 
+    def summary(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Per text its tokens of A and B, groups and their hash; then both kinds of overlaps of all texts."""
+        return self.n_a, self.n_b, self.n_groups, np.array(self.group_hashes(), dtype=object), *self.links()
+
 
 def align_chunks(docs: DataFrame, first: str, second: str) -> DataFrame:
     """All texts aligned, a few MB of text to a row, with the chunk's distinct pairs of ids.
@@ -177,14 +181,14 @@ def align_chunks(docs: DataFrame, first: str, second: str) -> DataFrame:
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, texts in slices(batch.column("text")):
-                found = AlignedTexts(texts, first, second)
-                a, b = found.links()
-                pairs, place, n = np.unique(a.astype(np.int64) << 32 | b, return_inverse=True, return_counts=True)
+                parts = [AlignedTexts(part, first, second).summary() for _, part in slices(texts, 1 << 20)]
+                *counts, groups, at_a, others = (np.concatenate(x) for x in zip(*parts))
+                pairs, place, n = np.unique(np.append(at_a, others), return_inverse=True, return_counts=True)
                 order = np.argsort(-n, kind="stable")  # frequent pairs first: small numbers compress well
                 rank = np.empty(len(order), np.int32)
                 rank[order] = np.arange(len(order), dtype=np.int32)
-                columns = [batch.column("doc_id").slice(row, len(texts)), found.n_a, found.n_b, found.n_groups, found.group_hashes()]
-                columns += [(pairs[order] >> 32).astype(np.int32), (pairs[order] & 0xFFFFFFFF).astype(np.int32), n[order].astype(np.int32)]
+                pairs = pairs[order]
+                columns = [batch.column("doc_id").slice(row, len(texts)), *counts, groups, (pairs >> 32).astype(np.int32), (pairs & 0xFFFFFFFF).astype(np.int32), n[order].astype(np.int32)]
                 lists = [pa.ListArray.from_arrays(pa.array([0, len(x)], pa.int32()), pa.concat_arrays([x]) if isinstance(x, pa.Array) else pa.array(x)) for x in columns]
                 yield pa.RecordBatch.from_arrays([*lists, pa.array([packed(rank[place])])], names=["doc_id", "n_a", "n_b", "n_groups", "groups", "a", "b", "n", "links"])
 
