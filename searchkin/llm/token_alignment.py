@@ -141,10 +141,16 @@ class AlignedTexts:
         self.in_b, self.in_a, self.common = overlaps(np.cumsum(bytes_a[use_a]), np.cumsum(bytes_b[use_b]))
         self.n_groups = total(self.common, np.append(0, np.cumsum(self.n_b)))
 
-    def links(self) -> tuple[np.ndarray, np.ndarray]:
-        """Both ids of every overlap in one number: those at the end of each token of A, and the others, at ends of B alone."""
+    def links(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Distinct pairs of ids that overlap, both ids in one number, and how often each does.
+
+        Then the place in that list of every overlap: those at the end of each token of A,
+        and the others, at ends of B alone.
+        """
         rest, a = ~self.common, self.a.astype(np.int64) << 32
-        return a | self.b[self.in_b], a[self.in_a[rest]] | self.b[rest]
+        found = np.append(a | self.b[self.in_b], a[self.in_a[rest]] | self.b[rest])
+        pairs, place, n = np.unique(found, return_inverse=True, return_counts=True)
+        return pairs, n, *np.split(place.astype(np.int32), [len(a)])
 
     def group_hashes(self) -> list[str]:
         """Hash of each text's groups, written as ``a1,a2|b1;a3|b2,b3``; empty for texts without tokens."""
@@ -166,9 +172,16 @@ class AlignedTexts:
         characters = memoryview(characters)
         return [hashlib.sha256(characters[x:y]).hexdigest() if x < y else "" for x, y in zip(at, at[1:])]
 
-    def summary(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """Per text its tokens of A and B, groups and their hash; then both kinds of overlaps of all texts."""
-        return self.n_a, self.n_b, self.n_groups, np.array(self.group_hashes(), dtype=object), *self.links()
+
+def joined_links(parts: list[tuple[np.ndarray, ...]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The :meth:`AlignedTexts.links` of several parts as one list of pairs, the most frequent first, with places in it."""
+    pairs, place = np.unique(np.concatenate([x[0] for x in parts]), return_inverse=True)
+    n = np.bincount(place, weights=np.concatenate([x[1] for x in parts]), minlength=len(pairs)).astype(np.int64)
+    order = np.argsort(-n, kind="stable")  # small numbers compress well
+    rank = np.empty(len(order), np.int32)
+    rank[order] = np.arange(len(order), dtype=np.int32)
+    ranks = np.split(rank[place], np.cumsum([len(x[0]) for x in parts])[:-1])
+    return pairs[order], n[order], np.concatenate([r[x[k]] for k in (2, 3) for r, x in zip(ranks, parts)])
 
 
 def align_chunks(docs: DataFrame, first: str, second: str) -> DataFrame:
@@ -181,16 +194,16 @@ def align_chunks(docs: DataFrame, first: str, second: str) -> DataFrame:
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, texts in slices(batch.column("text")):
-                parts = [AlignedTexts(part, first, second).summary() for _, part in slices(texts, 1 << 20)]
-                *counts, groups, at_a, others = (np.concatenate(x) for x in zip(*parts))
-                pairs, place, n = np.unique(np.append(at_a, others), return_inverse=True, return_counts=True)
-                order = np.argsort(-n, kind="stable")  # frequent pairs first: small numbers compress well
-                rank = np.empty(len(order), np.int32)
-                rank[order] = np.arange(len(order), dtype=np.int32)
-                pairs = pairs[order]
-                columns = [batch.column("doc_id").slice(row, len(texts)), *counts, groups, (pairs >> 32).astype(np.int32), (pairs & 0xFFFFFFFF).astype(np.int32), n[order].astype(np.int32)]
+                counts, links = [], []
+                for _, part in slices(texts, 1 << 20):
+                    found = AlignedTexts(part, first, second)
+                    counts.append((found.n_a, found.n_b, found.n_groups, found.group_hashes()))
+                    links.append(found.links())
+                pairs, n, places = joined_links(links)
+                columns = [batch.column("doc_id").slice(row, len(texts)), *(np.concatenate(x) for x in zip(*counts))]
+                columns += [(pairs >> 32).astype(np.int32), (pairs & 0xFFFFFFFF).astype(np.int32), n.astype(np.int32)]
                 lists = [pa.ListArray.from_arrays(pa.array([0, len(x)], pa.int32()), pa.concat_arrays([x]) if isinstance(x, pa.Array) else pa.array(x)) for x in columns]
-                yield pa.RecordBatch.from_arrays([*lists, pa.array([packed(rank[place])])], names=["doc_id", "n_a", "n_b", "n_groups", "groups", "a", "b", "n", "links"])
+                yield pa.RecordBatch.from_arrays([*lists, pa.array([packed(places)])], names=["doc_id", "n_a", "n_b", "n_groups", "groups", "a", "b", "n", "links"])
 
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     return cut_lineage(docs.mapInArrow(align, CHUNK).withColumn("chunk", F.monotonically_increasing_id()))
