@@ -38,6 +38,8 @@ from searchkin.session import cut_lineage
 PIECES = "piece_bpe_32k.model"
 #: Token ends that one piece of a merge takes in.
 WORK = 1 << 16
+#: Text in one chunk. Its row holds about as many bytes.
+CHUNK_BYTES = 2 << 20
 SPACE = "▁"
 
 CHUNK = "doc_id array<long>, n_a array<long>, n_b array<long>, n_groups array<long>, groups array<string>, a array<int>, b array<int>, n array<int>, links binary"
@@ -173,6 +175,11 @@ class AlignedTexts:
         return [hashlib.sha256(characters[x:y]).hexdigest() if x < y else "" for x, y in zip(at, at[1:])]
 
 
+def _place_type(n: int) -> type:
+    """The smallest type for places in a list of ``n``."""
+    return np.uint16 if n <= 1 << 16 else np.int32
+
+
 def joined_links(parts: list[tuple[np.ndarray, ...]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The :meth:`AlignedTexts.links` of several parts as one list of pairs, the most frequent first, with places in it."""
     pairs, place = np.unique(np.concatenate([x[0] for x in parts]), return_inverse=True)
@@ -193,7 +200,7 @@ def align_chunks(docs: DataFrame, first: str, second: str) -> DataFrame:
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row, texts in slices(batch.column("text")):
+            for row, texts in slices(batch.column("text"), CHUNK_BYTES):
                 counts, links = [], []
                 for _, part in slices(texts, 1 << 20):
                     found = AlignedTexts(part, first, second)
@@ -203,7 +210,7 @@ def align_chunks(docs: DataFrame, first: str, second: str) -> DataFrame:
                 columns = [batch.column("doc_id").slice(row, len(texts)), *(np.concatenate(x) for x in zip(*counts))]
                 columns += [(pairs >> 32).astype(np.int32), (pairs & 0xFFFFFFFF).astype(np.int32), n.astype(np.int32)]
                 lists = [pa.ListArray.from_arrays(pa.array([0, len(x)], pa.int32()), pa.concat_arrays([x]) if isinstance(x, pa.Array) else pa.array(x)) for x in columns]
-                yield pa.RecordBatch.from_arrays([*lists, pa.array([packed(places)])], names=["doc_id", "n_a", "n_b", "n_groups", "groups", "a", "b", "n", "links"])
+                yield pa.RecordBatch.from_arrays([*lists, pa.array([packed(places.astype(_place_type(len(pairs))))])], names=["doc_id", "n_a", "n_b", "n_groups", "groups", "a", "b", "n", "links"])
 
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     return cut_lineage(docs.mapInArrow(align, CHUNK).withColumn("chunk", F.monotonically_increasing_id()))
@@ -215,7 +222,7 @@ def _sum_up(texts: pa.Table, pairs: pa.Table) -> pa.Table:
     total, best = np.zeros((2, len(pairs)), np.int64)
     place = pairs["place"].to_numpy()
     total[place], best[place] = pairs["total"].to_numpy(), pairs["best"].to_numpy()
-    links = unpacked(chunk["links"], np.int32)
+    links = unpacked(chunk["links"], _place_type(len(pairs)))
     n_a, n_b, n_groups = (np.array(chunk[x], np.int64) for x in ("n_a", "n_b", "n_groups"))
     ends = np.append(0, np.cumsum(np.append(n_a, n_b - n_groups)))
 
