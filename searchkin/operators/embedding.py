@@ -53,28 +53,3 @@ def embed_keyword_lists(rows: DataFrame, keyword_vectors: DataFrame, owner: list
              .select(*owner, F.array(*[F.lit(0.0)] * dim).alias("vector"),
                      F.lit(0).alias("n_keywords"), F.lit(0).alias("n_known")))
     return out.unionByName(empty)
-
-
-def sentences(profiles: DataFrame, order: list[str]) -> DataFrame:
-    """Keyword arrays as Word2Vec sentences in a fixed order (a range sort)."""
-    return profiles.orderBy(*order).select(F.col("keywords").alias("text"))
-
-
-def fit_word2vec(sentences_df: DataFrame, vector_size: int = DIM, min_count: int = 0,
-                 window_size: int = 5, step_size: float = 0.025, max_iter: int = 1,
-                 num_partitions: int = 1, max_sentence_length: int = 1000,
-                 seed: int = 42):
-    """Train MLlib Word2Vec; the defaults are those the pipeline was built with.
-
-    Pass a fixed ``seed``: with the same seed, sentence order and
-    ``num_partitions`` a refit gives identical vectors. MLlib keeps the
-    vocabulary on the driver and trains ``num_partitions`` model copies; raise
-    it for large logs (the vectors then change).
-    """
-    from pyspark.ml.feature import Word2Vec
-
-    w2v = Word2Vec(vectorSize=vector_size, minCount=min_count, windowSize=window_size,
-                   stepSize=step_size, maxIter=max_iter, numPartitions=num_partitions,
-                   maxSentenceLength=max_sentence_length, seed=seed,
-                   inputCol="text", outputCol="features")
-    return w2v.fit(sentences_df)

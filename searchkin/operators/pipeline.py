@@ -9,27 +9,22 @@ from searchkin.operators import clustering as cl
 from searchkin.operators import embedding as emb
 from searchkin.operators import keywords as kw
 from searchkin.operators import neighbours as nb
+from searchkin.operators.training import fit_keyword_vectors
 from searchkin.session import cut_lineage
 
 
-def similar_users(log: DataFrame, k: int = 5, seed: int = 20181117, clusters: int = 3,
-                  **word2vec_params) -> DataFrame:
+def similar_users(log: DataFrame, k: int = 5, seed: int = 20181117, clusters: int = 3) -> DataFrame:
     """Each user's ``k`` nearest other users by learned search behaviour.
 
-    Builds keyword profiles from the log (distinct queries by first
-    occurrence), trains Word2Vec with each profile as one sentence (users in id
-    order, fixed seed), embeds every user as the mean of its keywords'
-    vectors, labels users with K-Means (``clusters`` groups, seed 1) and joins
+    Takes each user's distinct queries by first occurrence, learns keyword
+    vectors from those that stand together, embeds every user as the mean of
+    its keywords' vectors, labels users with K-Means (``clusters`` groups, seed 1) and joins
     each user to its ``k`` nearest others by L2. Users with identical profiles
     are each other's neighbours at distance 0. Returns ``user_id, cluster,
     rank, neighbour_id, neighbour_cluster, distance``.
     """
-    from pyspark.ml.functions import vector_to_array
-
     pairs = cut_lineage(kw.distinct_user_keywords(log).select("user_id", "query", "first_seq"))
-    profiles = kw.profiles_from_pairs(pairs)
-    model = emb.fit_word2vec(emb.sentences(profiles, ["user_id"]), seed=seed, **word2vec_params)
-    vectors = model.getVectors().select("word", vector_to_array("vector").alias("vector"))
+    vectors = fit_keyword_vectors(pairs.toDF("owner", "word", "position"), seed)
     tokens = pairs.select("user_id", F.col("query").alias("word"))
     users = cut_lineage(emb.mean_vectors(tokens, vectors, ["user_id"]).select("user_id", "vector"))
     _, centers = cl.fit_kmeans(users, k=clusters)

@@ -13,6 +13,7 @@ from searchkin.operators import clustering as cl
 from searchkin.operators import embedding as emb
 from searchkin.operators import keywords as kw
 from searchkin.operators import points as pts
+from searchkin.operators.training import fit_keyword_vectors
 from searchkin.plans.keywords import _GOOD_LINES_SQL
 from searchkin.session import cut_lineage, new_work_dir
 from searchkin.sources import textfiles as tf
@@ -20,8 +21,8 @@ from searchkin.sources import versioned
 from searchkin.sources.models import ClusterModel, KeywordEmbedding
 from searchkin.sources.tables import read_table
 
-# Seed used for every Word2Vec fit of the pipeline, so reruns are identical.
-WORD2VEC_SEED = 20181117
+# Seed of every training of keyword vectors, so reruns are identical.
+TRAINING_SEED = 20181117
 
 
 def _label(df: DataFrame, model, dim: int = DIM) -> DataFrame:
@@ -70,12 +71,11 @@ def score_log_users(spark: SparkSession, data_dir: str, table_dir: str | None =
 
 
 def fit_keyword_embeddings(spark: SparkSession, data_dir: str,
-                           model_dir: str | None = None, seed: int = WORD2VEC_SEED) -> DataFrame:
-    """Train a 6-dimensional Word2Vec over users' keyword lists and save it."""
+                           model_dir: str | None = None, seed: int = TRAINING_SEED) -> DataFrame:
+    """Learn a 6-dimensional vector for every keyword from users' keyword lists and save them."""
     pairs = cut_lineage(kw.distinct_user_keywords(read_table(spark, data_dir, "search_log"))
                         .select("user_id", "query", "first_seq"))
-    model = emb.fit_word2vec(emb.sentences(kw.profiles_from_pairs(pairs), ["user_id"]), seed=seed)
-    embedding = KeywordEmbedding.from_word2vec(model)
+    embedding = KeywordEmbedding(fit_keyword_vectors(pairs.toDF("owner", "word", "position"), seed))
     embedding.save(model_dir or new_work_dir(spark, "keyword_embedding"))
     reach = pairs.groupBy(F.col("query").alias("word")).agg(F.count(F.lit(1)).alias("n_users"))
     return embedding.vectors.join(reach, "word", "left")
@@ -97,25 +97,25 @@ def save_cluster_model(spark: SparkSession, data_dir: str, model_dir: str | None
 
 
 def embedding_clustering_job(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                             seed: int = WORD2VEC_SEED, k: int = 3) -> DataFrame:
+                             seed: int = TRAINING_SEED, k: int = 3) -> DataFrame:
     """Profiles to learned user vectors, K-Means labels and assignment lines.
 
-    Trains Word2Vec over the profile lines (sorted by user id), embeds each
-    line as the mean of the saved word vectors, fits K-Means (k=3, seed 1),
-    takes the last line of a user who has several, labels users with the
-    nearest saved centroid, keeps one user per vector (the greatest id) and
-    writes assignment lines. Both models are saved.
+    Learns keyword vectors from the profile lines, embeds each user as the mean
+    of the saved vectors (of its last line if it has several), fits K-Means
+    over the users (k=3, seed 1), labels them with the nearest saved centroid,
+    keeps one user per vector (the greatest id) and writes assignment lines.
+    Both models are saved.
     """
     out = out_dir or new_work_dir(spark, "embedding_clustering")
     profiles = tf.read_profiles(read_table(spark, data_dir, "profile_lines"))
-    model = emb.fit_word2vec(emb.sentences(profiles, ["user_id", "line_id"]), seed=seed)
-    KeywordEmbedding.from_word2vec(model).save(f"{out}/embedding_model")
+    tokens = profiles.select(F.col("line_id").alias("owner"), F.posexplode("keywords").alias("position", "word"))
+    KeywordEmbedding(fit_keyword_vectors(tokens, seed)).save(f"{out}/embedding_model")
     saved = KeywordEmbedding.load(spark, f"{out}/embedding_model")
-    users = emb.embed_keyword_lists(profiles, saved.vectors, ["line_id", "user_id"])
+    lines = emb.embed_keyword_lists(profiles, saved.vectors, ["line_id", "user_id"])
+    users = cut_lineage(lines.groupBy("user_id").agg(F.max_by("vector", "line_id").alias("vector")))
     _, centers = cl.fit_kmeans(users, k=k)
     ClusterModel(centers).save(spark, f"{out}/cluster_model")
-    latest = users.groupBy("user_id").agg(F.max_by("vector", "line_id").alias("vector"))
-    labelled = _label(latest, ClusterModel.load(spark, f"{out}/cluster_model").centers)
+    labelled = _label(users, ClusterModel.load(spark, f"{out}/cluster_model").centers)
     kept = pts.dedupe_by_vector(labelled.select("user_id", "vector", "cluster"))
     tf.write_assignment_lines(kept, f"{out}/assignments")
     return kept
