@@ -9,7 +9,8 @@ vectors and a sum per keyword. After a few steps, keywords used alike lie togeth
 while groups that never meet stay where chance put them.
 
 Neither the vocabulary nor the counts are ever in one place: the driver sees the 27
-moments of the cloud. Sums are over whole numbers, which add up to the same in any
+moments of the cloud. Steps tell words apart by 64-bit hashes, so long queries cost no more
+than short ones; two words with the same hash, if there ever are any, share their vector. Sums are over whole numbers, which add up to the same in any
 order, so a refit with the same seed gives the same vectors on any cluster.
 """
 
@@ -25,7 +26,7 @@ from searchkin.session import cut_lineage
 WINDOW = 5
 #: Longer lists are cut into sentences of about this many keywords.
 SENTENCE = 1000
-STEPS = 6
+STEPS = 5
 #: Parts of one that a moved coordinate is counted in.
 UNIT = 1e9
 
@@ -52,7 +53,7 @@ def context_counts(tokens: DataFrame, window: int = WINDOW, sentence: int = SENT
 
 
 def _random_axis(i: int, seed: int) -> Column:
-    """Between -1 and 1, from the word and the seed alone."""
+    """Between -1 and 1, from the word's hash and the seed alone."""
     return F.xxhash64("word", F.lit(seed), F.lit(i)) / F.lit(2.0**63)
 
 
@@ -82,20 +83,20 @@ def fit_keyword_vectors(tokens: DataFrame, seed: int, dim: int = DIM, window: in
     ``position`` orders an owner's words. A word that never stands near another keeps its
     random start. The result is a written table of float32 values.
     """
-    tokens = tokens.select("owner", "position", "word")
-    counts = cut_lineage(context_counts(tokens, window, sentence))
+    words = tokens.select(F.col("word").alias("name"), F.xxhash64("word").alias("word")).distinct()
+    counts = cut_lineage(context_counts(tokens.select("owner", "position", F.xxhash64("word").alias("word")), window, sentence))
     start = F.array(*[_random_axis(i, seed) for i in range(dim)])
     cloud = cut_lineage(counts.groupBy("word").agg(F.sum("n").alias("degree")).withColumn("vector", start))
     links = cut_lineage(counts.join(cloud.select("word", "degree"), "word").select("word", "context", (F.col("n") / F.col("degree")).alias("share")))
     for _ in range(0 if cloud.isEmpty() else steps):
-        pulls = [F.sum(F.round(F.col("share") * axis("at", i) * UNIT).cast("long")) / UNIT for i in range(dim)]
+        pulls = [F.sum((F.col("share") * axis("at", i) * UNIT).cast("long")) / UNIT for i in range(dim)]
         places = cloud.select(F.col("word").alias("context"), F.col("vector").alias("at"))
         moved = links.join(places, "context").groupBy("word").agg(F.array(*pulls).alias("mean"))
         halfway = F.array(*[(axis("vector", i) + axis("mean", i)) / 2 for i in range(dim)])
         cloud = cut_lineage(cloud.join(moved, "word").select("word", "degree", halfway.alias("vector")))
         cloud = cloud.select("word", "degree", F.array(*_spread(cloud, dim)).alias("vector"))
-    words = tokens.select("word").distinct().join(cloud.select("word", F.col("vector").alias("found")), "word", "left")
+    words = words.join(cloud.select("word", F.col("vector").alias("found")), "word", "left")
     found = F.when(F.exists("found", lambda x: x != 0), F.col("found")).otherwise(start)
-    words = words.select("word", found.alias("vector"))
+    words = words.select("name", found.alias("vector"))
     length = F.sqrt(sum((axis("vector", i) * axis("vector", i) for i in range(dim)), F.lit(0.0)))
-    return cut_lineage(words.select("word", F.array(*[(axis("vector", i) / length).cast("float").cast("double") for i in range(dim)]).alias("vector")))
+    return cut_lineage(words.select(F.col("name").alias("word"), F.array(*[(axis("vector", i) / length).cast("float").cast("double") for i in range(dim)]).alias("vector")))
