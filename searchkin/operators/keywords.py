@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from searchkin.functions.search_key import with_search_key
 from searchkin.functions.text import is_good_log_line, log_query, log_user
 
 
@@ -129,3 +130,14 @@ def identical_profile_groups(log: DataFrame) -> DataFrame:
                  F.min("user_id").alias("first_user"),
                  F.max("user_id").alias("last_user"))
             .filter(F.col("n_users") >= 2))
+
+
+def match_unknown_queries(log: DataFrame, keyword_vectors: DataFrame) -> DataFrame:
+    """Queries without an embedding row that are a known word typed differently: ``query, word, n_users``.
+
+    Case, white space, full-width characters and split accents make no difference. Of
+    several such words the smallest is taken; queries without one give no row.
+    """
+    unknown = with_search_key(unknown_keywords(log, keyword_vectors).withColumnRenamed("word", "query"), "query")
+    known = with_search_key(keyword_vectors.select("word"), "word").groupBy("search_key").agg(F.min("word").alias("word"))
+    return unknown.join(known, "search_key").select("query", "word", "n_users")

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from searchkin.operators import edits
+from searchkin.operators.payload_edits import edit_by_function
 from searchkin.session import new_work_dir
 from searchkin.sources import versioned
 from searchkin.sources.tables import read_table
@@ -75,3 +76,21 @@ def delete_points(spark: SparkSession, data_dir: str, out_dir: str | None = None
     result, missing = edits.delete(*_inputs(spark, data_dir), missing_ok=True)
     missing.write.mode("errorifexists").parquet(f"{out}/missing_keys")
     return result
+
+
+def count_edits(payload: dict | None, change: dict) -> dict | None:
+    """Keep a point's user, take over the change's cluster and count the edits; a delete or a change without user removes it."""
+    if change["op"] == "delete" or change["user_id"] is None:
+        return None
+    before = payload or {"user_id": change["user_id"], "n_edits": 0}
+    return {"user_id": before["user_id"], "cluster": change["cluster"], "n_edits": before["n_edits"] + 1}
+
+
+def edit_points_by_function(spark: SparkSession, data_dir: str, table_dir: str | None = None, edit=count_edits) -> DataFrame:
+    """Run ``edit`` over every change of the feed and publish the new point table."""
+    out = table_dir or new_work_dir(spark, "edit_points")
+    points, changes = _inputs(spark, data_dir)
+    base = edits.base_points(points).select("vector", "user_id", "cluster", F.lit(0).cast("bigint").alias("n_edits"))
+    result, rejected = edit_by_function(base, changes, edit)
+    version = versioned.publish(result, f"{out}/points", quarantine=rejected)
+    return versioned.read_version(spark, f"{out}/points", version)

@@ -139,3 +139,8 @@ sets AS (SELECT user_id, list_sort(list(query)) AS queries FROM pairs GROUP BY u
 SELECT queries, count(*) AS n_users, min(user_id) AS first_user, max(user_id) AS last_user
 FROM sets GROUP BY queries HAVING count(*) >= 2
 """
+
+
+def match_unknown_queries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Searched queries that the saved embedding knows only under another spelling."""
+    return kw.match_unknown_queries(read_table(spark, data_dir, "search_log"), read_table(spark, data_dir, "keyword_vectors"))

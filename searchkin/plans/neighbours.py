@@ -11,8 +11,11 @@ from pyspark.sql import functions as F
 
 from searchkin.functions.vectors import DIM
 from searchkin.operators import embedding as emb
+from searchkin.operators import keywords as kw
 from searchkin.operators import neighbours as nb
 from searchkin.operators import pipeline
+from searchkin.operators import recommendations as rec
+from searchkin.plans.keywords import _GOOD_LINES_SQL
 from searchkin.plans.points import _POINTS_SQL, _sql_key, _sql_l1, _sql_l2, _sql_valid
 from searchkin.sources import textfiles as tf
 from searchkin.sources.tables import read_table
@@ -190,3 +193,20 @@ def similar_users_fixed_embedding(spark: SparkSession, data_dir: str, k: int = 5
 def similar_users(spark: SparkSession, data_dir: str, k: int = 5, seed: int = 20181117) -> DataFrame:
     """The whole flow: log to profiles, learned vectors, clusters, nearest users."""
     return pipeline.similar_users(read_table(spark, data_dir, "search_log"), k=k, seed=seed)
+
+
+def recommend_queries(spark: SparkSession, data_dir: str, k: int = 5, n: int = 10) -> DataFrame:
+    """For every user, up to ``n`` queries that its ``k`` nearest users searched and it did not."""
+    pairs = kw.distinct_user_keywords(read_table(spark, data_dir, "search_log"))
+    return rec.recommend_queries(knn_self_join(spark, data_dir, k), pairs, n)
+
+
+RECOMMEND_QUERIES_SQL = f"""
+WITH near AS ({KNN_SELF_JOIN_SQL}), {_GOOD_LINES_SQL},
+votes AS (SELECT n.user_id, p.query, count(*) AS n_neighbours, min(n.rank) AS place
+          FROM near n JOIN pairs p ON p.user_id = n.neighbour_id GROUP BY n.user_id, p.query),
+new AS (SELECT * FROM votes v WHERE NOT EXISTS
+        (SELECT 1 FROM pairs p WHERE p.user_id = v.user_id AND p.query = v.query)),
+r AS (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY n_neighbours DESC, place, query) AS rank FROM new)
+SELECT user_id, rank::INTEGER AS rank, query, n_neighbours::INTEGER AS n_neighbours FROM r WHERE rank <= 10
+"""

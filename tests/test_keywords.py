@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import pytest
-from helpers import assert_matches_sql, assert_same_rows
+from helpers import assert_matches_sql, assert_same_rows, duck
 
+from searchkin.functions.search_key import search_key
 from searchkin.operators import keywords as kw
 from searchkin.plans import keywords as plans
 from searchkin.sources import log as logsrc
@@ -89,3 +90,26 @@ def test_identical_groups_ignore_order(spark):
     lines = ["a\t[x]", "a\t[y]", "b\t[y]", "b\t[x]", "b\t[x]", "c\t[x]"]
     out = kw.identical_profile_groups(_log(spark, lines)).collect()
     assert [tuple(r) for r in out] == [(["[x]", "[y]"], 2, "a", "b")]
+
+
+def test_queries_typed_differently_meet_their_word(spark):
+    lines = ["a\tFOO bar", "b\tFOO bar", "b\tｆｏｏ　ｂａｒ", "c\tcafé", "c\tSTRASSE", "c\tfoo-bar", "d\tfoobar", "e\t①"]
+    words = spark.createDataFrame([(w, [0.0] * 6) for w in ["foobar", "foo bar", "café", "Straße", "1", "other"]], "word string, vector array<double>")
+    found = kw.match_unknown_queries(_log(spark, lines), words).collect()
+    assert sorted(tuple(r) for r in found) == sorted([
+        ("FOO bar", "foo bar", 2), ("ｆｏｏ　ｂａｒ", "foo bar", 1), ("café", "café", 1), ("STRASSE", "Straße", 1), ("①", "1", 1)])
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd_dir"])
+def test_match_unknown_queries(spark, request, which):
+    data_dir = request.getfixturevalue(which)
+    con = duck(data_dir)
+    words = [r[0] for r in con.execute("SELECT word FROM keyword_vectors ORDER BY word").fetchall()]
+    known = {}
+    for w in words:
+        known.setdefault(search_key(w), w)
+    exact = set(words)
+    reach = con.execute(f"WITH {plans._GOOD_LINES_SQL} SELECT query, count(*) FROM pairs GROUP BY query").fetchall()
+    expected = [(q, known[search_key(q)], n) for q, n in reach if q not in exact and search_key(q) in known]
+    assert expected
+    assert_same_rows([tuple(r) for r in plans.match_unknown_queries(spark, data_dir).collect()], expected)
