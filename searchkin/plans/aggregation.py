@@ -14,7 +14,9 @@ Two forms:
   visible only when its progress marker is written, so a run killed
   mid-unit leaves nothing a reader would pick up, and nothing is deleted.
 
-``main`` is the command-line entry: ``main([input_path, output_path])``.
+:func:`run_text_aggregation` does the work of the first on a folder of raw text
+files. ``main`` is the command-line entry: ``main([input_path, output_path])`` for
+a table, with ``text`` as a third argument for text files.
 """
 
 from __future__ import annotations
@@ -28,10 +30,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from searchkin.functions.text import log_line_problem, log_query, log_user
+from searchkin.operators.keywords import distinct_user_keywords
 from searchkin.plans.textio import profiles_without_spaces
 from searchkin.session import new_work_dir, path_exists
 from searchkin.sources import textfiles as tf
-from searchkin.sources.log import read_log
+from searchkin.sources.log import read_log, read_log_text
 from searchkin.sources.tables import table_path
 
 
@@ -67,13 +70,31 @@ def run_keyword_aggregation(spark: SparkSession, input_path: str, output_path: s
     return read_profile_output(spark, f"{output_path}/profiles")
 
 
+def run_text_aggregation(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
+    """Raw text log files to profile files, read back as ``user_id, keywords, n_keywords``.
+
+    Lines end at a line feed, a carriage return or both. Each user's queries are in string
+    order, since lines of different files have no order among them. Bad lines and queries
+    holding a space go to ``<output>/_quarantine``. Refuses an existing output path.
+    """
+    if path_exists(spark, output_path):
+        raise FileExistsError(f"output path exists: {output_path}")
+    log = read_log_text(spark, input_path, line_end=None)
+    quarantine(log).write.mode("errorifexists").parquet(f"{output_path}/_quarantine")
+    pairs = distinct_user_keywords(log).filter(~F.col("query").contains(" "))
+    profiles = pairs.groupBy("user_id").agg(F.sort_array(F.collect_list("query")).alias("keywords"))
+    tf.write_profile_lines(profiles, f"{output_path}/profiles")
+    return read_profile_output(spark, f"{output_path}/profiles")
+
+
 def main(argv: list[str] | None = None) -> int:
-    """Command line: ``input_path output_path``. Raises on any failure."""
+    """Command line: ``input_path output_path [text]``. Raises on any failure."""
     args = sys.argv[1:] if argv is None else argv
-    if len(args) != 2:
-        raise SystemExit("usage: keyword_aggregation <input_path> <output_path>")
+    if len(args) != 2 and args[2:] != ["text"]:
+        raise SystemExit("usage: keyword_aggregation <input_path> <output_path> [text]")
     spark = SparkSession.builder.getOrCreate()
-    out = run_keyword_aggregation(spark, args[0], args[1])
+    run = run_text_aggregation if len(args) == 3 else run_keyword_aggregation
+    out = run(spark, args[0], args[1])
     out.limit(1).count()
     return 0
 

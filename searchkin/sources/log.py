@@ -18,14 +18,16 @@ from searchkin.schemas import SEARCH_LOG
 ON_BAD = ("drop", "error")
 
 
-def read_log_text(spark: SparkSession, path: str) -> DataFrame:
+def read_log_text(spark: SparkSession, path: str, line_end: str | None = "\n") -> DataFrame:
     """Read plain-text log files into the search-log table shape.
 
+    With ``line_end=None`` a line feed, a carriage return or both together end a line.
+
     The schema is declared (one string column), never inferred. ``record_id``
     increases along each file, ``source_file`` names the file; the times are
     unknown for raw text and left null.
     """
-    lines = spark.read.schema(T.StructType([T.StructField("value", T.StringType())])).text(path, lineSep="\n")
+    lines = spark.read.schema(T.StructType([T.StructField("value", T.StringType())])).text(path, lineSep=line_end)
     return lines.select(
         F.monotonically_increasing_id().alias("record_id"),
         F.input_file_name().alias("source_file"),
