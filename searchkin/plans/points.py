@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from searchkin.functions.vectors import DIM
+from searchkin.operators import cluster_counts
 from searchkin.operators import clustering as cl
 from searchkin.operators import points as pts
 from searchkin.operators import search
@@ -283,3 +284,8 @@ def cluster_users(spark: SparkSession, data_dir: str) -> DataFrame:
     points = read_table(spark, data_dir, "user_points")
     _, centers = cl.fit_kmeans(points)
     return cl.label_with_model(points, centers)
+
+
+def compare_cluster_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How tightly 2 to 8 groups of users fit, to choose how many to keep."""
+    return cluster_counts.compare_cluster_counts(read_table(spark, data_dir, "user_points"), range(2, 9))
