@@ -2,14 +2,17 @@
 
 A target model is counted on chosen texts and a background model on all. Both are
 bigram models with the same vocabulary and the same smoothing, so their losses can be
-compared word by word. A document's score is its mean target loss minus its mean
+compared word by word. Each text is scored by models without its own words; otherwise the
+target's texts would look likelier only for having been counted. A document's score is its mean target loss minus its mean
 background loss: the lower, the more it reads like the target.
 
 Every distinct word and every distinct pair of the corpus has its own counts, told apart
 by 63-bit hashes. The counts never meet in one place. Texts are worked on in chunks of a
 few MB. Each chunk sends its distinct words and pairs to the range of hashes they fall in,
 and gets back their counts in the whole corpus. A frequent word thus comes once from each
-chunk, not once from each text, and the number of ranges grows with the corpus.
+chunk, not once from each text, and the number of ranges grows with the corpus. Only ids
+are joined to find the target texts, never the texts themselves; a chunk gets the answer
+as one bit for each text.
 
 Null and blank texts have no words and score 0. Without target texts, all scores are 0.
 Repeated documents count and score each, and an empty table gives an empty result.
@@ -25,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from searchkin.llm.corpus import read_documents, read_labels
-from searchkin.llm.textarrays import WordHasher, mix, slices
+from searchkin.llm.textarrays import WordHasher, mix, packed, slices, unpacked
 from searchkin.session import cut_lineage
 
 #: How many observations the single-word model weighs against the pair counts.
@@ -35,18 +38,12 @@ RANGE = 1 << 20
 #: Stands before the first word of each text. Words have even keys, pairs odd ones.
 START = np.uint64(0)
 
-CHUNK = "doc_id array<long>, target array<boolean>, length array<int>, words binary, places binary, n_words long, n_target long, n_keys long"
-COUNTS = "chunk long, range int, n binary, n_target binary, vocabulary long"
-SCORES = "doc_id long, n_words long, target_loss double, background_loss double, score double"
-
-
-def _packed(x: np.ndarray) -> bytes:
-    """The bytes of ``x``, first bytes first, so that the empty high ones of small numbers compress well."""
-    return x.view(np.uint8).reshape(-1, x.itemsize).T.tobytes()
-
+#: Texts whose flags share a number.
+FLAGS = 63
 
-def _unpacked(data: bytes, kind: type) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
+CHUNK = "doc_id array<long>, length array<int>, words binary, places binary, n_words long, n_keys long"
+COUNTS = "chunk long, range int, n binary, n_target binary, vocabulary long, target_words long"
+SCORES = "doc_id long, n_words long, target_loss double, background_loss double, score double"
 
 
 class Chunk:
@@ -54,8 +51,11 @@ class Chunk:
 
     def __init__(self, row: dict) -> None:
         self.doc_id, self.length = row["doc_id"], np.array(row["length"], dtype=np.int64)
-        self.target = np.array(row["target"], dtype=bool)
-        words, at = _unpacked(row["words"], np.uint64), _unpacked(row["places"], np.int32)
+        self.target = np.zeros(len(self.length), dtype=bool)
+        for flag in row["flags"] or []:
+            at = flag["at"] * FLAGS
+            self.target[at : at + FLAGS] = [flag["bits"] >> k & 1 for k in range(min(FLAGS, len(self.length) - at))]
+        words, at = unpacked(row["words"], np.uint64), unpacked(row["places"], np.int32)
         self.first = (np.cumsum(self.length) - self.length)[self.length > 0]
         hashes = words[at]
         pairs = mix(mix(self._before(hashes, START)) + hashes) | np.uint64(1)
@@ -76,12 +76,26 @@ class Chunk:
         chosen = np.concatenate([wanted, wanted, wanted[self.first]])
         return np.bincount(found, minlength=len(self.keys)), np.bincount(found[chosen], minlength=len(self.keys))
 
-    def mean_losses(self, n: np.ndarray, total: int, vocabulary: int) -> np.ndarray:
-        """Each text's mean loss under the model with counts ``n`` of the keys."""
-        alone = (n[self.word] + 0.5) / (total + 0.5 * vocabulary)
-        losses = -np.log((n[self.pair] + SMOOTHING * alone) / (n[self.before] + SMOOTHING))
+    def _within_text(self, keys: np.ndarray) -> np.ndarray:
+        """How often each text has each of its ``keys``."""
         of = np.repeat(np.arange(len(self.length)), self.length)
-        return np.bincount(of, weights=losses, minlength=len(self.length)) / np.maximum(self.length, 1)
+        _, place, n = np.unique(of * len(self.keys) + keys, return_inverse=True, return_counts=True)
+        return n[place]
+
+    def mean_losses(self, models: list[tuple[np.ndarray, int, np.ndarray]], vocabulary: int) -> list[np.ndarray]:
+        """Each text's mean loss under each model: counts of the keys, their total, and which texts they include.
+
+        A text that a model includes is taken out of its counts first.
+        """
+        word, pair = self._within_text(self.word), self._within_text(self.pair)
+        before = self._before(word, 1)
+        of, out = np.repeat(np.arange(len(self.length)), self.length), []
+        for n, total, included in models:
+            own = included[of]
+            alone = (n[self.word] - own * word + 0.5) / ((total - included * self.length)[of] + 0.5 * vocabulary)
+            losses = -np.log((n[self.pair] - own * pair + SMOOTHING * alone) / (n[self.before] - own * before + SMOOTHING))
+            out.append(np.bincount(of, weights=losses, minlength=len(self.length)) / np.maximum(self.length, 1))
+        return out
 
 
 def split_into_chunks(docs: DataFrame) -> DataFrame:
@@ -93,19 +107,27 @@ def split_into_chunks(docs: DataFrame) -> DataFrame:
             for row, part in slices(batch.column("text")):
                 hashes, starts = hasher.words(part)
                 words, at = np.unique(hashes & ~np.uint64(1), return_inverse=True)
-                length, target = np.diff(starts), batch.column("target").slice(row, len(part))
-                n_target = int(length[target.to_numpy(zero_copy_only=False)].sum())
-                lists = [pa.ListArray.from_arrays(pa.array([0, len(part)], pa.int32()), pa.concat_arrays([x])) for x in (batch.column("doc_id").slice(row, len(part)), target, pa.array(length.astype(np.int32)))]
-                rest = [_packed(words), _packed(at.astype(np.int32)), len(at), n_target, len(words) + len(at)]
-                yield pa.RecordBatch.from_arrays([*lists, *(pa.array([x]) for x in rest)], names=["doc_id", "target", "length", "words", "places", "n_words", "n_target", "n_keys"])
+                lists = [pa.ListArray.from_arrays(pa.array([0, len(part)], pa.int32()), pa.concat_arrays([x])) for x in (batch.column("doc_id").slice(row, len(part)), pa.array(np.diff(starts).astype(np.int32)))]
+                rest = [packed(words), packed(at.astype(np.int32)), len(at), len(words) + len(at)]
+                yield pa.RecordBatch.from_arrays([*lists, *(pa.array([x]) for x in rest)], names=["doc_id", "length", "words", "places", "n_words", "n_keys"])
+
+    return cut_lineage(docs.select("doc_id", "text").mapInArrow(split, CHUNK).withColumn("chunk", F.monotonically_increasing_id()))
+
 
-    return cut_lineage(docs.select("doc_id", "text", "target").mapInArrow(split, CHUNK).withColumn("chunk", F.monotonically_increasing_id()))
+def mark_targets(chunks: DataFrame, targets: DataFrame) -> DataFrame:
+    """``chunks`` with ``flags``, one bit for each text, set for those whose ``doc_id`` is in ``targets``."""
+    found = chunks.select("chunk", F.posexplode("doc_id").alias("place", "doc_id")).join(targets.select("doc_id"), "doc_id", "left_semi")
+    bit = F.expr(f"shiftleft(1L, place % {FLAGS})")
+    bits = found.groupBy("chunk", F.floor(F.col("place") / FLAGS).cast("int").alias("at")).agg(F.bit_or(bit).alias("bits"))
+    flags = cut_lineage(bits.groupBy("chunk").agg(F.collect_list(F.struct("at", "bits")).alias("flags")))
+    return chunks.join(flags, "chunk", "left")
 
 
 def count_keys(chunks: DataFrame, ranges: int) -> DataFrame:
     """For each chunk and range of keys, how often the chunk's keys occur in the corpus.
 
-    ``vocabulary`` adds up to the number of distinct words.
+    ``vocabulary`` adds up to the number of distinct words, and ``target_words`` to that of
+    all words in target texts.
     """
     edges = np.array([(i << 64) // ranges for i in range(1, ranges)], dtype=np.uint64)
 
@@ -117,46 +139,48 @@ def count_keys(chunks: DataFrame, ranges: int) -> DataFrame:
                 n, n_target = chunk.counts()
                 cuts = [0, *np.searchsorted(chunk.keys, edges), len(chunk.keys)]
                 parts = [(k, slice(a, b)) for k, (a, b) in enumerate(zip(cuts, cuts[1:])) if a < b]
-                packed = [pa.array([_packed(x[part]) for _, part in parts]) for x in (chunk.keys, n, n_target)]
-                yield pa.RecordBatch.from_arrays([pa.array([row["chunk"]] * len(parts)), pa.array([k for k, _ in parts], pa.int32()), *packed], names=["chunk", "range", "keys", "n", "n_target"])
+                columns = [pa.array([packed(x[part]) for _, part in parts]) for x in (chunk.keys, n, n_target)]
+                yield pa.RecordBatch.from_arrays([pa.array([row["chunk"]] * len(parts)), pa.array([k for k, _ in parts], pa.int32()), *columns], names=["chunk", "range", "keys", "n", "n_target"])
 
     def add(sent: pa.Table) -> pa.Table:
-        keys = [_unpacked(x.as_py(), np.uint64) for x in sent["keys"]]
+        keys = [unpacked(x.as_py(), np.uint64) for x in sent["keys"]]
         ends = np.cumsum([len(x) for x in keys])[:-1]
         distinct, place = np.unique(np.concatenate(keys), return_inverse=True)
-        out = []
+        out, is_word = [], (distinct & np.uint64(1) == 0) & (distinct != START)
+        once = np.zeros((2, len(keys)), dtype=np.int64)
+        once[0, 0] = np.count_nonzero(is_word)
         for name in ("n", "n_target"):
-            n = np.concatenate([_unpacked(x.as_py(), np.int64) for x in sent[name]])
+            n = np.concatenate([unpacked(x.as_py(), np.int64) for x in sent[name]])
             total = np.bincount(place, weights=n).astype(np.int64)
-            out.append(pa.array([_packed(x) for x in np.split(total[place], ends)]))
-        vocabulary = np.zeros(len(keys), dtype=np.int64)
-        vocabulary[0] = np.count_nonzero((distinct & np.uint64(1) == 0) & (distinct != START))
-        return pa.table([sent["chunk"], sent["range"], *out, pa.array(vocabulary)], names=["chunk", "range", "n", "n_target", "vocabulary"])
+            once[1, 0] = total[is_word].sum()
+            out.append(pa.array([packed(x) for x in np.split(total[place], ends)]))
+        return pa.table([sent["chunk"], sent["range"], *out, *once], names=["chunk", "range", "n", "n_target", "vocabulary", "target_words"])
 
-    sent = chunks.select("chunk", "target", "doc_id", "length", "words", "places").mapInArrow(send, "chunk long, range int, keys binary, n binary, n_target binary")
+    sent = chunks.select("chunk", "flags", "doc_id", "length", "words", "places").mapInArrow(send, "chunk long, range int, keys binary, n binary, n_target binary")
     return cut_lineage(sent.groupBy("range").applyInArrow(add, COUNTS))
 
 
-def entropy_differences(docs: DataFrame) -> DataFrame:
-    """``doc_id, n_words, target_loss, background_loss, score`` of all ``docs``; ``target`` marks the target texts."""
-    docs = docs.select("doc_id", F.col("text").cast("string").alias("text"), F.coalesce("target", F.lit(False)).alias("target"))
-    chunks = split_into_chunks(docs)
-    n_words, n_target, n_keys = (x or 0 for x in chunks.agg(F.sum("n_words"), F.sum("n_target"), F.sum("n_keys")).first())
+def entropy_differences(docs: DataFrame, targets: DataFrame) -> DataFrame:
+    """``doc_id, n_words, target_loss, background_loss, score`` of all ``docs``; ``targets`` has the ``doc_id`` of the target texts."""
+    chunks = split_into_chunks(docs.select("doc_id", F.col("text").cast("string").alias("text")))
+    n_words, n_keys = (x or 0 for x in chunks.agg(F.sum("n_words"), F.sum("n_keys")).first())
+    chunks = mark_targets(chunks, targets)
     counts = count_keys(chunks, max(docs.sparkSession.sparkContext.defaultParallelism, n_keys // RANGE))
-    vocabulary = counts.agg(F.sum("vocabulary")).first()[0] or 0
+    vocabulary, n_target = (x or 0 for x in counts.agg(F.sum("vocabulary"), F.sum("target_words")).first())
 
     def score(texts: pa.Table, counts: pa.Table) -> pa.Table:
         chunk, counts = Chunk(texts.to_pylist()[0]), counts.sort_by("range")
-        n, wanted = (np.concatenate([_unpacked(x.as_py(), np.int64) for x in counts[name]]) for name in ("n", "n_target"))
-        usual, target = chunk.mean_losses(n, n_words, vocabulary), chunk.mean_losses(wanted, n_target, vocabulary)
+        n, wanted = (np.concatenate([unpacked(x.as_py(), np.int64) for x in counts[name]]) for name in ("n", "n_target"))
+        everything = np.ones(len(chunk.length), dtype=bool)
+        usual, target = chunk.mean_losses([(n, n_words, everything), (wanted, n_target, chunk.target)], vocabulary)
         difference = target - usual if n_target else np.zeros(len(usual))
         return pa.table([pa.array(chunk.doc_id, pa.int64()), pa.array(chunk.length), pa.array(target), pa.array(usual), pa.array(difference)], names=["doc_id", "n_words", "target_loss", "background_loss", "score"])
 
-    texts = chunks.select("chunk", "doc_id", "target", "length", "words", "places").groupBy("chunk")
-    return texts.cogroup(counts.drop("vocabulary").groupBy("chunk")).applyInArrow(score, SCORES)
+    texts = chunks.select("chunk", "doc_id", "flags", "length", "words", "places").groupBy("chunk")
+    counts = counts.select(F.col("chunk").alias("of"), "range", "n", "n_target").groupBy("of")
+    return texts.cogroup(counts).applyInArrow(score, SCORES)
 
 
 def likeness_to_good_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents scored by how much more they read like those labelled good than like the whole corpus."""
-    good = read_labels(spark, data_dir).filter("quality = 1").select("doc_id", F.lit(True).alias("target")).distinct()
-    return entropy_differences(read_documents(spark, data_dir).join(good, "doc_id", "left"))
+    return entropy_differences(read_documents(spark, data_dir), read_labels(spark, data_dir).filter("quality = 1"))

@@ -7,6 +7,7 @@ import math
 import random
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -164,30 +165,45 @@ def test_scoring_prefers_texts_like_the_target(documents, odd):
     pick = random.Random(9)
     usual, wanted = sentence(pick, 30).split(), sentence(pick, 30).split()
     rows = [(i, " ".join(pick.choices(wanted if i % 4 == 0 else usual, k=50))) for i in range(120)]
-    found = entropy_differences(documents(rows).withColumn("target", F.expr("doc_id % 8 = 0"))).collect()
+    found = entropy_differences(documents(rows), documents(rows).filter("doc_id % 8 = 0")).collect()
     assert max(r.score for r in found if r.doc_id % 4 == 0) < min(r.score for r in found if r.doc_id % 4)
-    assert entropy_differences(odd.withColumn("target", F.lit(None).cast("boolean"))).filter("score <> 0").isEmpty()
-    assert entropy_differences(documents([]).withColumn("target", F.lit(True))).count() == 0
+    assert entropy_differences(odd, documents([(None, "")])).filter("score <> 0").isEmpty()
+    assert entropy_differences(documents([]), documents([])).count() == 0
 
 
 def losses_by_hand(texts, chosen):
-    """Mean loss of each text under the model counted on the ``chosen`` ones."""
+    """Mean loss of each text under the model counted on the ``chosen`` ones without the text itself."""
     words = [WORD.findall((t or "").lower()) for t in texts]
-    single, pairs = collections.Counter(), collections.Counter()
-    for i in chosen:
-        single.update(words[i] and [None, *words[i]])
-        pairs.update(zip([None, *words[i]], words[i]))
-    total, vocabulary = sum(n for w, n in single.items() if w), len({w for x in words for w in x})
-    loss = lambda a, b: -math.log((pairs[a, b] + 4 * (single[b] + 0.5) / (total + 0.5 * vocabulary)) / (single[a] + 4))
-    return [sum(map(loss, [None, *x], x)) / max(1, len(x)) for x in words]
+    vocabulary, out = len({w for x in words for w in x}), []
+    counts = lambda x: (collections.Counter(x and [None, *x]), collections.Counter(zip([None, *x], x)))
+    everything = [counts([]), *(counts(words[i]) for i in chosen)]
+    single, pairs = sum((x[0] for x in everything), collections.Counter()), sum((x[1] for x in everything), collections.Counter())
+    for i, x in enumerate(words):
+        own = counts(x if i in chosen else [])
+        one, two = (lambda k: single[k] - own[0][k]), (lambda k: pairs[k] - own[1][k])
+        total = single.total() - single[None] - len(x) * (i in chosen)
+        loss = lambda a, b: -math.log((two((a, b)) + 4 * (one(b) + 0.5) / (total + 0.5 * vocabulary)) / (one(a) + 4))
+        out.append(sum(map(loss, [None, *x], x)) / max(1, len(x)))
+    return out
 
 
 def test_scoring_counts_every_word_and_pair(documents):
     pick = random.Random(10)
     texts = [" ".join(str(pick.randrange(pick.choice([30, 10**6]))) for _ in range(1500)) for _ in range(120)] + [None, " ", "Once ONCE once"]
     assert len({w for t in texts[:120] for w in t.split()}) > 1 << 16
-    found = entropy_differences(documents(list(enumerate(texts))).repartition(5).withColumn("target", F.expr("doc_id % 8 = 0"))).collect()
+    docs = documents(list(enumerate(texts)))
+    found = entropy_differences(docs.repartition(5), docs.filter("doc_id % 8 = 0")).collect()
     usual, target = losses_by_hand(texts, range(len(texts))), losses_by_hand(texts, range(0, len(texts), 8))
     assert sorted(r.doc_id for r in found) == list(range(len(texts)))
     for r in found:
         assert (r.background_loss, r.target_loss, r.score) == pytest.approx((usual[r.doc_id], target[r.doc_id], target[r.doc_id] - usual[r.doc_id]))
+
+
+def test_being_counted_makes_no_text_likelier(documents):
+    """Equally good texts, of which half are in the target; bad ones use other words."""
+    pick = random.Random(11)
+    good, bad = ([f"{kind}{i}" for i in range(300)] for kind in "gb")
+    docs = documents([(i, " ".join(pick.choice(bad if i % 3 == 0 else good) for _ in range(150))) for i in range(600)])
+    scores = {r.doc_id: r.score for r in entropy_differences(docs, docs.filter("doc_id % 3 = 1")).collect()}
+    inside, outside, other = (np.mean([x for i, x in scores.items() if i % 3 == k]) for k in (1, 2, 0))
+    assert abs(inside - outside) < 0.05 < other - outside
