@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from searchkin.llm.corpus import read_documents, read_labels
 from searchkin.llm.textarrays import WordHasher, mix, packed, slices, unpacked
-from searchkin.session import cut_lineage
+from searchkin.session import cut_lineage, new_work_dir
 
 #: How many observations the single-word model weighs against the pair counts.
 SMOOTHING = 4.0
@@ -38,6 +38,8 @@ RANGE = 1 << 20
 #: Stands before the first word of each text. Words have even keys, pairs odd ones.
 START = np.uint64(0)
 
+#: Readers hold all rows of a file at once, about 10 MB each.
+CHUNKS_PER_FILE = 3
 #: Texts whose flags share a number.
 FLAGS = 63
 
@@ -71,10 +73,9 @@ class Chunk:
 
     def counts(self) -> tuple[np.ndarray, np.ndarray]:
         """How often each key occurs in all texts of the chunk, and in its target texts."""
-        found = np.concatenate([self.word, self.pair, self.before[self.first]])
+        count = lambda use, first: sum(np.bincount(x, minlength=len(self.keys)) for x in (self.word[use], self.pair[use], self.before[first]))
         wanted = np.repeat(self.target, self.length)
-        chosen = np.concatenate([wanted, wanted, wanted[self.first]])
-        return np.bincount(found, minlength=len(self.keys)), np.bincount(found[chosen], minlength=len(self.keys))
+        return count(slice(None), self.first), count(wanted, self.first[wanted[self.first]])
 
     def _within_text(self, keys: np.ndarray) -> np.ndarray:
         """How often each text has each of its ``keys``."""
@@ -111,7 +112,10 @@ def split_into_chunks(docs: DataFrame) -> DataFrame:
                 rest = [packed(words), packed(at.astype(np.int32)), len(at), len(words) + len(at)]
                 yield pa.RecordBatch.from_arrays([*lists, *(pa.array([x]) for x in rest)], names=["doc_id", "length", "words", "places", "n_words", "n_keys"])
 
-    return cut_lineage(docs.select("doc_id", "text").mapInArrow(split, CHUNK).withColumn("chunk", F.monotonically_increasing_id()))
+    path = new_work_dir(docs.sparkSession, "chunks")
+    chunks = docs.select("doc_id", "text").mapInArrow(split, CHUNK).withColumn("chunk", F.monotonically_increasing_id())
+    chunks.write.option("maxRecordsPerFile", CHUNKS_PER_FILE).parquet(path)
+    return docs.sparkSession.read.schema(chunks.schema).parquet(path)
 
 
 def mark_targets(chunks: DataFrame, targets: DataFrame) -> DataFrame:
