@@ -38,8 +38,10 @@ RANGE = 1 << 20
 #: Stands before the first word of each text. Words have even keys, pairs odd ones.
 START = np.uint64(0)
 
-#: Readers hold all rows of a file at once, about 10 MB each.
-CHUNKS_PER_FILE = 3
+#: Text in one chunk. Its row holds about as many bytes.
+CHUNK_BYTES = 4 << 20
+#: Readers hold all rows of a file at once.
+CHUNKS_PER_FILE = 4
 #: Texts whose flags share a number.
 FLAGS = 63
 
@@ -105,7 +107,7 @@ def split_into_chunks(docs: DataFrame) -> DataFrame:
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher()
         for batch in batches:
-            for row, part in slices(batch.column("text")):
+            for row, part in slices(batch.column("text"), CHUNK_BYTES):
                 hashes, starts = hasher.words(part)
                 words, at = np.unique(hashes & ~np.uint64(1), return_inverse=True)
                 lists = [pa.ListArray.from_arrays(pa.array([0, len(part)], pa.int32()), pa.concat_arrays([x])) for x in (batch.column("doc_id").slice(row, len(part)), pa.array(np.diff(starts).astype(np.int32)))]
