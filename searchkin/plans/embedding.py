@@ -13,6 +13,7 @@ from searchkin.operators import clustering as cl
 from searchkin.operators import embedding as emb
 from searchkin.operators import keywords as kw
 from searchkin.operators import points as pts
+from searchkin.operators import related
 from searchkin.operators.training import fit_keyword_vectors
 from searchkin.plans.keywords import _GOOD_LINES_SQL
 from searchkin.session import cut_lineage, new_work_dir
@@ -137,3 +138,8 @@ lab AS (SELECT v.*, c.cluster, {"sqrt(" + " + ".join(f"(v.vector[{i}] - c.centro
 best AS (SELECT *, row_number() OVER (PARTITION BY line_id ORDER BY distance, cluster) AS rn FROM lab)
 SELECT line_id, user_id, vector, cluster, distance FROM best WHERE rn = 1
 """
+
+
+def related_keywords(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """For every saved keyword, the ``k`` keywords closest in meaning."""
+    return related.related_keywords(read_table(spark, data_dir, "keyword_vectors"), k)
