@@ -1,10 +1,10 @@
 """Clustering user vectors: nearest-centroid labels, cost, drift and K-Means.
 
-A cluster model is a handful of centroids (``k`` rows). It is read once on
-the driver, with its size checked, and compiled into a plain Column
-expression: each point's distance to every centroid is unrolled arithmetic
-and the nearest is the smallest ``(distance, cluster)`` pair, so ties go to
-the smaller cluster. Points are never shuffled to be labelled.
+A cluster model is a table of centroids (``k`` rows). It is read once on
+the driver, where training made it, and becomes part of a Column expression:
+the nearest centroid is the smallest ``(distance, cluster)`` pair, so ties go to
+the smaller cluster. Distances to few centroids are unrolled arithmetic; many
+stand in one constant array. Points are never shuffled to be labelled.
 """
 
 from __future__ import annotations
@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 from searchkin.functions.vectors import DIM, is_valid_vector, l2, squared_l2, vector_lit
 from searchkin.operators.points import valid_points
 
-# Largest model compiled into expressions; centroid tables are model
-# parameters (k rows), not data that grows with the log.
-MAX_CENTROIDS = 1024
+# Models with more centroids than this are looked up in an array, so that the
+# generated code stays small.
+MOST_UNROLLED = 64
 
 Centroids = list[tuple[int, tuple[float, ...]]]
 
@@ -27,9 +27,7 @@ Centroids = list[tuple[int, tuple[float, ...]]]
 def collect_centroids(centroids: DataFrame, dim: int = DIM) -> Centroids:
     """Read a centroid table (``cluster, centroid``) into a sorted list."""
     rows = (centroids.filter(is_valid_vector("centroid", dim))
-            .select("cluster", "centroid").limit(MAX_CENTROIDS + 1).collect())
-    if len(rows) > MAX_CENTROIDS:
-        raise ValueError(f"more than {MAX_CENTROIDS} centroids; not a cluster model")
+            .select("cluster", "centroid").collect())
     out = sorted((int(r.cluster), tuple(float(x) for x in r.centroid)) for r in rows)
     if len({c for c, _ in out}) != len(out):
         raise ValueError("centroid table repeats a cluster number")
@@ -44,6 +42,9 @@ def _pairs(vector: Column | str, model: Centroids, dim: int):
 
 def nearest_centroid(vector: Column | str, model: Centroids, dim: int = DIM) -> Column:
     """Struct ``(distance, cluster)`` of the nearest centroid; ties to the smaller cluster."""
+    if len(model) > MOST_UNROLLED:
+        centers = F.array(*[F.struct(F.lit(c).alias("cluster"), vector_lit(v).alias("at")) for c, v in model])
+        return F.array_min(F.transform(centers, lambda x: F.struct(l2(vector, x["at"], dim).alias("distance"), x["cluster"].alias("cluster"))))
     cands = [F.struct(d.alias("distance"), F.lit(c).alias("cluster"))
              for c, d in _pairs(vector, model, dim)]
     return cands[0] if len(cands) == 1 else F.least(*cands)

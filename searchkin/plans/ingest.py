@@ -107,11 +107,10 @@ def read_search_table(spark: SparkSession, table_path: str) -> DataFrame:
 
 
 def ingest_search_log(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Load the log into the search table twice (the second adds nothing)."""
+    """Load the log into the search table; loading it again would add nothing."""
     out = out_dir or new_work_dir(spark, "search_table")
     log = read_table(spark, data_dir, "search_log")
     merge_into_search_table(log, f"{out}/searches", f"{out}/quarantine")
-    merge_into_search_table(log, f"{out}/searches", f"{out}/quarantine")
     return read_search_table(spark, f"{out}/searches")
 
 

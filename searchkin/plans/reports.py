@@ -111,15 +111,18 @@ def shared_queries(near: DataFrame, pairs: DataFrame) -> DataFrame:
     """Adds to ``user_id, rank, neighbour_id`` how many queries both searched, and how many each did.
 
     ``pairs``: distinct ``user_id, query``. Each pair of users is compared once, whichever
-    directions it is listed in.
+    directions it is listed in, and only the shorter of both lists is copied for it.
     """
     listed = near.select("user_id", "rank", "neighbour_id", F.least("user_id", "neighbour_id").alias("a"),
                          F.greatest("user_id", "neighbour_id").alias("b"))
-    couples = listed.select("a", "b").distinct()
-    of_a = couples.join(pairs.withColumnRenamed("user_id", "a"), "a")
-    both = of_a.join(pairs.withColumnRenamed("user_id", "b"), ["b", "query"])
-    shared = both.groupBy("a", "b").agg(F.count("*").alias("n_shared"))
     counts = pairs.groupBy("user_id").agg(F.count("*").alias("n_queries"))
+    sizes = [counts.select(F.col("user_id").alias(x), F.col("n_queries").alias(f"n_{x}")) for x in "ab"]
+    couples = listed.select("a", "b").distinct().join(sizes[0], "a").join(sizes[1], "b")
+    shorter = F.when(F.col("n_a") <= F.col("n_b"), F.col("a")).otherwise(F.col("b"))
+    longer = F.when(F.col("n_a") <= F.col("n_b"), F.col("b")).otherwise(F.col("a"))
+    copied = couples.select("a", "b", shorter.alias("user_id"), longer.alias("longer")).join(pairs, "user_id")
+    both = copied.drop("user_id").join(pairs.withColumnRenamed("user_id", "longer"), ["longer", "query"])
+    shared = both.groupBy("a", "b").agg(F.count("*").alias("n_shared"))
     out = (listed.join(shared, ["a", "b"], "left").join(counts, "user_id", "left")
            .join(counts.select(F.col("user_id").alias("neighbour_id"), F.col("n_queries").alias("n_neighbour_queries")),
                  "neighbour_id", "left"))

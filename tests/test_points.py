@@ -155,3 +155,15 @@ def test_cluster_users_laws(spark, sf001):
         v = np.array(points[r.user_id])
         d = {c: float(np.sqrt(((v - np.array(x)) ** 2).sum())) for c, x in by_cluster.items()}
         assert d[r.cluster] <= min(d.values()) + 1e-12
+
+
+def test_models_of_any_size_label_alike(spark):
+    """A model with thousands of centroids, and ties between equal ones."""
+    pick = np.random.default_rng(4)
+    centers = pick.normal(0, 1, (1500, 6))
+    centers[1200] = centers[3]
+    table = spark.createDataFrame([(i, c.tolist()) for i, c in enumerate(centers)], "cluster int, centroid array<double>")
+    vectors = np.concatenate([pick.normal(0, 1, (50, 6)), centers[3:4]])
+    points = spark.createDataFrame([(str(i), v.tolist()) for i, v in enumerate(vectors)], "user_id string, vector array<double>")
+    found = {int(r.user_id): r.cluster for r in cl.assign_clusters(points, cl.collect_centroids(table)).collect()}
+    assert found == {i: int(((centers - v) ** 2).sum(axis=1).argmin()) for i, v in enumerate(vectors)}
