@@ -82,3 +82,8 @@ def test_long_text_and_empty_table(odd, documents):
     found = {r.doc_id: r for r in align_tokenizers(odd, vocabulary_path(), piece_path()).collect()}
     assert found[8].n_links > 0 and found[1].n_a == found[2].n_a == 0 and found[1].groups_sha256 == ""
     assert align_tokenizers(documents([]), vocabulary_path(), piece_path()).count() == 0
+
+
+def test_texts_without_tokens_only(documents):
+    found = align_tokenizers(documents([(1, None), (2, ""), (3, "▁")]), vocabulary_path(), piece_path()).collect()
+    assert sorted(tuple(r) for r in found) == [(i, 0, 0, 0, 0, 0, 0, "") for i in (1, 2, 3)]
