@@ -16,8 +16,10 @@ every axis. That block reaches at least ``W/2`` past the probe on every axis;
 the exact distance it certifies is the smallest such margin. A probe whose
 k-th best candidate lies strictly inside its certified radius is final,
 because no point outside the block can be that close. The others retry with
-cells twice as wide, until their block covers all the data. Each round is
-cut from the lineage with a checkpoint.
+cells twice as wide, until their block covers all the data. Points are counted
+by cell at every width first, so a probe starts with narrow cells where points
+are dense and with wide ones where they are sparse. Each round is cut from the
+lineage with a written table.
 
 Skew. Points are first reduced to distinct vectors (with their smallest ids
 and counts), so a vector shared by a large share of all users is one row in
@@ -54,8 +56,10 @@ def _broadcast_rows(row_bytes: int) -> int:
     return BROADCAST_BYTES // max(row_bytes, 1)
 # Keys sampled (at most) to estimate the first cell width.
 WIDTH_SAMPLE = 2000
-# Share of probes the first cell width aims to resolve in the first round.
-RESOLVE_FIRST = 0.9
+# Shares of sampled keys whose k-th neighbour the narrowest and the widest first cells aim to certify.
+DENSE_SHARE, SPARSE_SHARE = 0.05, 0.95
+# Points per wanted neighbour that a probe's own cell holds at its first level.
+POINTS_PER_NEIGHBOUR = 4
 
 
 def _cells(prefix: str, dim: int) -> list[str]:
@@ -105,16 +109,15 @@ def _extent(keys: DataFrame, dim: int):
     return n, pick("lo"), pick("hi"), pick("sd"), int(row["tie_bytes"] or 0)
 
 
-def first_cell_width(keys: DataFrame, n: int, k: int, dim: int) -> float:
-    """Cell width at which most probes resolve in the first round.
+def first_cell_widths(keys: DataFrame, n: int, k: int, dim: int) -> tuple[float, int]:
+    """Narrowest first cell width, and how many doublings lead to the widest.
 
     Draws a bounded random sample of keys (like a range partitioner's
-    sample), takes the ``RESOLVE_FIRST`` quantile of the distance from a
-    sampled key to its k-th nearest other sampled key, and scales it to the
-    full table by ``(sample / n)^(1/dim)``. A block of width ``W`` certifies at
-    least ``W/2``, so twice that distance lets that share of probes finish at
-    once; the rest widen. Only the number of rounds depends on it, never the
-    result.
+    sample), takes a low and a high quantile of the distance from a sampled
+    key to its k-th nearest other sampled key, and scales them to the full
+    table by ``(sample / n)^(1/dim)``. A block of width ``W`` certifies at
+    least ``W/2``, so twice those distances suit the densest and the sparsest
+    regions. Only the work depends on them, never the result.
     """
     import numpy as np
 
@@ -125,15 +128,34 @@ def first_cell_width(keys: DataFrame, n: int, k: int, dim: int) -> float:
         rows = keys.select("key").limit(m).collect()
     pts = np.array([r.key for r in rows], dtype=float)
     if len(pts) <= 1:
-        return 1.0
+        return 1.0, 0
     kk = min(k, len(pts) - 1)
     sq = (pts * pts).sum(axis=1)
     d2 = np.maximum(sq[:, None] + sq[None, :] - 2.0 * pts @ pts.T, 0.0)
     kth = np.sqrt(np.partition(d2, kk, axis=1)[:, kk])
-    typical = float(np.quantile(kth, RESOLVE_FIRST)) * (len(pts) / n) ** (1.0 / dim)
-    if typical <= 0.0:
-        typical = float(np.max(np.sqrt(d2))) or 1.0
-    return 2.0 * typical
+    kth = kth[kth > 0.0]
+    if not len(kth):
+        return 2.0 * (float(np.max(np.sqrt(d2))) or 1.0), 0
+    narrow, wide = np.quantile(kth, [DENSE_SHARE, SPARSE_SHARE])
+    scale = (len(pts) / n) ** (1.0 / dim)
+    return 2.0 * float(narrow) * scale, math.ceil(math.log2(wide / narrow))
+
+
+def _with_start_levels(probes: DataFrame, keys: DataFrame, w0: float, top: int, k: int,
+                       part: list[str], dim: int) -> DataFrame:
+    """Add ``dense``: the lowest level up to ``top`` at which the probe's own cell holds enough keys.
+
+    Keys are counted by cell inside each task before the shuffle, so a dense
+    cell is one row. Probes in sparse cells start at ``top``.
+    """
+    levels = F.explode(F.array(*[F.lit(x) for x in range(top + 1)]))
+    width = F.lit(w0) * F.pow(F.lit(2.0), F.col("level"))
+    on = [*part, "level", *_cells("c", dim)]
+    full = (_point_cells(keys.withColumn("level", levels), width, dim).groupBy(*on).count()
+            .filter(F.col("count") >= POINTS_PER_NEIGHBOUR * k).drop("count"))
+    spots = _point_cells(probes.select(*part, "pid", F.col("pvec").alias("key")).withColumn("level", levels), width, dim)
+    dense = spots.join(full, on).groupBy("pid").agg(F.min("level").alias("dense"))
+    return probes.join(dense, "pid", "left").withColumn("dense", F.coalesce("dense", F.lit(top)))
 
 
 def _point_cells(keys: DataFrame, width, dim: int) -> DataFrame:
@@ -192,7 +214,8 @@ def nearest_keys(probes: DataFrame, keys: DataFrame, k: int,
     valid vector), ``tie`` (unique) plus ``partition_cols``; only keys of the
     probe's partition count. Returns ``pid, key, tie, distance, rank``.
 
-    Each probe has its own cell level (width ``w0 * 2^level``). Only
+    Each probe has its own cell level (width ``w0 * 2^level``), the first
+    one by how dense the points around it are. Only
     candidates strictly inside the probe's certified radius are ranked: every
     key that close lies in the searched block, so a probe with ``k`` of them
     has its exact answer, and the ranking never sorts the block's far corners.
@@ -215,12 +238,13 @@ def nearest_keys(probes: DataFrame, keys: DataFrame, k: int,
     n, lo, hi, sd, id_bytes = _extent(keys, dim)
     if n == 0:
         return empty.limit(0)
-    w0 = first_cell_width(keys, n, k, dim)
+    w0, top = first_cell_widths(keys, n, k, dim)
     slices = int(probes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # Written once: every job of the first round reads the probes, however they were made.
-    pending = (cut_lineage(probes.select(*part, "pid", "pvec"))
-               .withColumn("level", F.greatest(F.lit(0), _reach_level(lo, hi, w0, dim)).cast("int"))
-               .repartition(slices, "pid"))
+    pending = cut_lineage(
+        _with_start_levels(cut_lineage(probes.select(*part, "pid", "pvec")), keys, w0, top, k, part, dim)
+        .select(*part, "pid", "pvec", F.greatest("dense", _reach_level(lo, hi, w0, dim)).cast("int").alias("level"))
+    ).repartition(slices, "pid")
     results = []
     while True:
         counts = {int(r.level): int(r["count"]) for r in pending.groupBy("level").count().collect()}
@@ -366,7 +390,7 @@ def within_pairs(probes: DataFrame, keys: DataFrame, reach: float, keep: Column,
 def radius_join(probes: DataFrame, points: DataFrame, r: float, metric: str = "l2",
                 id_col: str = "user_id", probe_id: str = "probe_id", dim: int = DIM) -> DataFrame:
     """Every (probe, point) pair strictly closer than ``r``: ``probe_id, <id>, distance``."""
-    keys = distinct_vectors(points, 1, id_col, (), dim).select("key")
+    keys = points.filter(is_valid_vector("vector", dim)).select(vector_key("vector", dim).alias("key")).distinct()
     pr = (probes.filter(is_valid_vector("vector", dim))
           .select(F.col(probe_id).alias("pid"), F.col("vector").alias("pvec")))
     d = distance("pvec", "key", metric, dim)
@@ -378,7 +402,7 @@ def radius_join(probes: DataFrame, points: DataFrame, r: float, metric: str = "l
 def box_join(probes: DataFrame, points: DataFrame, half_width: float,
              id_col: str = "user_id", probe_id: str = "probe_id", dim: int = DIM) -> DataFrame:
     """Every (probe, point) with ``p[i] - h <= v[i] <= p[i] + h`` on all axes."""
-    keys = distinct_vectors(points, 1, id_col, (), dim).select("key")
+    keys = points.filter(is_valid_vector("vector", dim)).select(vector_key("vector", dim).alias("key")).distinct()
     pr = (probes.filter(is_valid_vector("vector", dim))
           .select(F.col(probe_id).alias("pid"), F.col("vector").alias("pvec")))
     h = F.lit(float(half_width))
@@ -391,7 +415,9 @@ def box_join(probes: DataFrame, points: DataFrame, half_width: float,
 
 
 def _vector_pairs_within(points: DataFrame, r: float, id_col: str, dim: int) -> tuple[DataFrame, DataFrame]:
-    keys = cut_lineage(distinct_vectors(points, 1, id_col, (), dim))
+    keys = cut_lineage(points.filter(is_valid_vector("vector", dim))
+                       .groupBy(vector_key("vector", dim).alias("key"))
+                       .agg(F.count(F.lit(1)).alias("n"), F.min(id_col).alias("tie")))
     pr = keys.select(F.col("tie").alias("pid"), F.col("key").alias("pvec"))
     d = distance("pvec", "key", "l2", dim)
     pairs = within_pairs(pr, keys.select("key"), r, d < F.lit(float(r)), d, (), dim)
