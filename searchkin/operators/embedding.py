@@ -53,3 +53,24 @@ def embed_keyword_lists(rows: DataFrame, keyword_vectors: DataFrame, owner: list
              .select(*owner, F.array(*[F.lit(0.0)] * dim).alias("vector"),
                      F.lit(0).alias("n_keywords"), F.lit(0).alias("n_known")))
     return out.unionByName(empty)
+
+
+def _mean_axes(vector: str, dim: int) -> list:
+    """Mean of each axis, kept within its values, which rounding could otherwise leave."""
+    at = [F.get(vector, i) for i in range(dim)]
+    return [F.greatest(F.min(x), F.least(F.max(x), F.avg(x))) for x in at]
+
+
+def extend_vectors(log: DataFrame, keyword_vectors: DataFrame, dim: int = DIM) -> DataFrame:
+    """The saved vectors and one for each new query, learned from who searched it: ``word, vector, is_new, n_users``.
+
+    A user stands at the mean of its distinct known queries, and a new query at the mean of the
+    users who searched it, ``n_users`` of them. Queries that only users without a known query
+    searched get no vector. Saved vectors stay as they are.
+    """
+    pairs = kw.distinct_user_keywords(log).select("user_id", F.col("query").alias("word"))
+    saved = keyword_vectors.select("word", "vector")
+    users = pairs.join(saved, "word").groupBy("user_id").agg(F.array(*_mean_axes("vector", dim)).alias("vector"))
+    new = (pairs.join(saved, "word", "left_anti").join(users, "user_id").groupBy("word")
+           .agg(F.array(*_mean_axes("vector", dim)).alias("vector"), F.lit(True).alias("is_new"), F.count("*").alias("n_users")))
+    return saved.select("*", F.lit(False).alias("is_new"), F.lit(None).cast("bigint").alias("n_users")).unionByName(new)

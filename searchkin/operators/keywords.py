@@ -19,12 +19,12 @@ from searchkin.functions.search_key import with_search_key
 from searchkin.functions.text import is_good_log_line, log_query, log_user
 
 
-def user_queries(log: DataFrame) -> DataFrame:
-    """``record_id, user_id, query`` for every good log line."""
+def user_queries(log: DataFrame, *more: str) -> DataFrame:
+    """``record_id, user_id, query`` for every good log line, and any ``more`` columns of the log."""
     return (log.filter(is_good_log_line("line"))
             .select("record_id",
                     log_user("line").alias("user_id"),
-                    log_query("line").alias("query")))
+                    log_query("line").alias("query"), *more))
 
 
 def distinct_user_keywords(log: DataFrame) -> DataFrame:

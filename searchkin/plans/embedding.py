@@ -143,3 +143,21 @@ SELECT line_id, user_id, vector, cluster, distance FROM best WHERE rn = 1
 def related_keywords(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """For every saved keyword, the ``k`` keywords closest in meaning."""
     return related.related_keywords(read_table(spark, data_dir, "keyword_vectors"), k)
+
+
+def extend_keyword_vectors(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
+    """Give new queries a vector from their users and publish the extended table atomically."""
+    path = table_dir or new_work_dir(spark, "extended_keyword_vectors")
+    extended = emb.extend_vectors(read_table(spark, data_dir, "search_log"), read_table(spark, data_dir, "keyword_vectors"))
+    return versioned.read_version(spark, path, versioned.publish(extended, path))
+
+
+EXTEND_KEYWORD_VECTORS_SQL = f"""
+WITH {_GOOD_LINES_SQL},
+users AS (SELECT p.user_id, {', '.join(f'avg(k.vector[{i}]) AS u{i}' for i in range(1, 7))}
+          FROM pairs p JOIN keyword_vectors k ON k.word = p.query GROUP BY p.user_id)
+SELECT word, vector, false AS is_new, NULL::BIGINT AS n_users FROM keyword_vectors
+UNION ALL
+SELECT p.query, [{', '.join(f'avg(u{i})' for i in range(1, 7))}], true, count(*)
+FROM pairs p JOIN users USING (user_id) WHERE p.query NOT IN (SELECT word FROM keyword_vectors) GROUP BY p.query
+"""

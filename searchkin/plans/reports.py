@@ -11,12 +11,14 @@ from pyspark.sql import functions as F
 from searchkin.functions.text import log_line_problem, log_query, log_user
 from searchkin.functions.vectors import is_valid_vector
 from searchkin.operators import keywords as kw
+from searchkin.operators import sittings
 from searchkin.plans import neighbours
 from searchkin.plans.ingest import typed_rows
 from searchkin.plans.keywords import _GOOD_LINES_SQL
 from searchkin.plans.points import _sql_valid
 from searchkin.session import cut_lineage
 from searchkin.sources.tables import read_table
+from searchkin.sources.textfiles import read_profiles
 
 
 def top_keywords_per_cluster(pairs: DataFrame, points: DataFrame, top: int = 10) -> DataFrame:
@@ -135,3 +137,63 @@ def neighbour_overlap(spark: SparkSession, data_dir: str, k: int = 5) -> DataFra
     near = cut_lineage(neighbours.knn_self_join(spark, data_dir, k).select("user_id", "rank", "neighbour_id"))
     pairs = cut_lineage(kw.distinct_user_keywords(read_table(spark, data_dir, "search_log")).select("user_id", "query"))
     return shared_queries(near, pairs)
+
+
+def next_queries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each query the five that most users searched next in the same sitting."""
+    return sittings.next_queries(read_table(spark, data_dir, "search_log"))
+
+
+NEXT_QUERIES_SQL = f"""
+WITH {_GOOD_LINES_SQL},
+searches AS (SELECT DISTINCT record_id, user_id, query, logged_at FROM good WHERE logged_at IS NOT NULL),
+steps AS (SELECT user_id, query, logged_at, lead(query) OVER w AS next_query, lead(logged_at) OVER w AS next_at
+          FROM searches WINDOW w AS (PARTITION BY user_id ORDER BY logged_at, record_id)),
+reach AS (SELECT query, next_query, count(DISTINCT user_id) AS n_users FROM steps
+          WHERE next_at <= logged_at + INTERVAL 30 MINUTE AND next_query <> query GROUP BY query, next_query),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY query ORDER BY n_users DESC, next_query) AS rank FROM reach)
+SELECT query, rank::INTEGER AS rank, next_query, n_users FROM ranked WHERE rank <= 5
+"""
+
+
+def compare_user_stages(log: DataFrame, profile_lines: DataFrame, points: DataFrame) -> DataFrame:
+    """Per user what the log, the written profiles and the vector table hold of it.
+
+    ``n_missing``: its log queries that its profile lacks; ``n_surplus``: its profile keywords
+    that the log lacks. Queries with a space are left out, since profile text can't hold them.
+    All three sources are summed by user and query first, so a user with a large share of the
+    log is spread over many tasks.
+    """
+    no, yes = F.lit(False), F.lit(True)
+    searched = (kw.user_queries(log).filter(~F.contains("query", F.lit(" ")))
+                .select("user_id", "query", yes.alias("in_log"), no.alias("in_profiles"), no.alias("has_vector")))
+    written = (read_profiles(profile_lines).filter("user_id <> ''")
+               .select("user_id", F.explode_outer("keywords").alias("query"), no.alias("in_log"), yes.alias("in_profiles"), no.alias("has_vector")))
+    placed = points.select("user_id", F.lit(None).cast("string").alias("query"), no.alias("in_log"), no.alias("in_profiles"),
+                           F.coalesce(is_valid_vector("vector"), no).alias("has_vector"))
+    flags = [F.bool_or(c).alias(c) for c in ("in_log", "in_profiles", "has_vector")]
+    pairs = searched.unionByName(written).unionByName(placed).groupBy("user_id", "query").agg(*flags)
+    is_query = F.col("query").isNotNull()
+    return pairs.groupBy("user_id").agg(*flags, F.count_if(is_query & ~F.col("in_profiles")).alias("n_missing"),
+                                        F.count_if(is_query & ~F.col("in_log")).alias("n_surplus"))
+
+
+def reconcile_user_stages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users that the profiles or vectors lost or hold in an outdated state, next to all others."""
+    return compare_user_stages(*[read_table(spark, data_dir, t) for t in ("search_log", "profile_lines", "user_points")])
+
+
+RECONCILE_USER_STAGES_SQL = f"""
+WITH {_GOOD_LINES_SQL},
+l AS (SELECT user_id, query FROM pairs WHERE NOT contains(query, ' ')),
+lines AS (SELECT split_part(line, chr(9), 1) AS user_id, string_split(substr(line, position(chr(9) IN line) + 1), ' ') AS words
+          FROM profile_lines WHERE position(chr(9) IN line) > 1),
+p AS (SELECT DISTINCT user_id, query FROM (SELECT user_id, unnest(words) AS query FROM lines) WHERE query <> ''),
+missing AS (SELECT user_id, count(*) AS n FROM (SELECT * FROM l EXCEPT SELECT * FROM p) GROUP BY user_id),
+surplus AS (SELECT user_id, count(*) AS n FROM (SELECT * FROM p EXCEPT SELECT * FROM l) GROUP BY user_id),
+users AS (SELECT user_id FROM l UNION SELECT user_id FROM lines UNION SELECT user_id FROM user_points)
+SELECT user_id, user_id IN (SELECT user_id FROM l) AS in_log, user_id IN (SELECT user_id FROM lines) AS in_profiles,
+       user_id IN (SELECT user_id FROM user_points WHERE {_sql_valid('vector')}) AS has_vector,
+       coalesce(m.n, 0) AS n_missing, coalesce(s.n, 0) AS n_surplus
+FROM users LEFT JOIN missing m USING (user_id) LEFT JOIN surplus s USING (user_id)
+"""
