@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from searchkin.llm.corpus import read_benchmark, read_documents, read_labels
+from searchkin.llm.corpus import free_name, read_benchmark, read_documents, read_labels
 from searchkin.llm.decontamination import without_overlaps
 from searchkin.llm.jaccard_join import similar_groups
 from searchkin.llm.line_dedup import drop_boilerplate
@@ -26,10 +26,11 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """All documents, without the lines that a large share of their site's pages have."""
-    out = drop_boilerplate(docs)
+    dropped = free_name(docs, "_dropped")
+    out = drop_boilerplate(docs, dropped=dropped)
     if "n_chars" in docs.columns:
-        out = out.withColumn("n_chars", F.when(F.col("_dropped") > 0, F.length("text")).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType))
-    return out.drop("_dropped")
+        out = out.withColumn("n_chars", F.when(F.col(dropped) > 0, F.length("text")).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType))
+    return out.drop(dropped)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ each, and an empty table gives an empty result.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
@@ -128,8 +129,14 @@ _GATE = r"licen[sc]e|copyright|reserved|warrant|permission|redistribution|domain
 
 
 def detect(text: str) -> list[tuple[int, int, Rule]]:
-    """Matches in a text in lower case, those inside more telling ones left out."""
+    """Matches in a text in lower case, those inside more telling ones left out.
+
+    ``starts`` and ``ends`` are the widest kept matches, both ascending, so the last one that
+    starts before a match reaches furthest and alone tells whether any holds it.
+    """
     kept: list[tuple[int, int, Rule]] = []
+    starts: list[int] = []
+    ends: list[int] = []
     holds: dict[str, bool] = {}
     found = []
     for rule in signature_rules():
@@ -138,8 +145,13 @@ def detect(text: str) -> list[tuple[int, int, Rule]]:
         if holds[rule.keyword]:
             found += [(m.start(), m.end(), rule) for m in rule.pattern.finditer(text)]
     for start, end, rule in sorted(found, key=lambda x: (-x[2].priority, x[0] - x[1], x[0])):
-        if rule.base or not any(a <= start and end <= b for a, b, other in kept if not other.base):
+        before = bisect_right(starts, start)
+        if rule.base:
+            kept.append((start, end, rule))
+        elif not before or ends[before - 1] < end:
             kept.append((start, end, rule))
+            inside = slice(bisect_left(starts, start), bisect_right(ends, end))
+            starts[inside], ends[inside] = [start], [end]
     return kept
 
 

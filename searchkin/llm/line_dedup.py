@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from searchkin.llm.corpus import read_documents
+from searchkin.llm.corpus import free_name, read_documents
 from searchkin.session import cut_lineage
 
 #: A line on more than this share of a site's pages is boilerplate.
@@ -45,17 +45,21 @@ def boilerplate_lines(docs: DataFrame, site: str = "source", ratio: float = RATI
     return often.groupBy("site").agg(F.collect_list("line").alias("lines"))
 
 
-def drop_boilerplate(docs: DataFrame, site: str = "source", ratio: float = RATIO) -> DataFrame:
-    """``docs`` with boilerplate lines taken out of ``text``, and ``_dropped``, how many."""
-    known = cut_lineage(boilerplate_lines(docs, site, ratio)).select(F.col("site").alias("_site"), F.col("lines").alias("_known"))
-    lines = docs.withColumn("_site", _site(site)).join(known, "_site", "left").withColumn("_lines", F.split("text", "\n"))
-    kept = F.filter("_lines", lambda x: (F.trim(x) == "") | ~F.array_contains("_known", _line_hash(x)))
-    kept = F.when(F.col("_known").isNull(), F.col("_lines")).otherwise(kept)
-    out = lines.withColumn("_kept", kept)
-    out = out.withColumn("_dropped", F.coalesce(F.size("_lines") - F.size("_kept"), F.lit(0)))
-    return out.withColumn("text", F.when(F.col("_dropped") > 0, F.array_join("_kept", "\n")).otherwise(F.col("text"))).select(*docs.columns, "_dropped")
+def drop_boilerplate(docs: DataFrame, site: str = "source", ratio: float = RATIO, dropped: str = "_dropped") -> DataFrame:
+    """``docs`` with boilerplate lines taken out of ``text``, and their number in ``dropped``.
+
+    A column already called ``dropped`` is replaced; all others stay, whatever their names.
+    """
+    own, known, kept = (free_name(docs, name) for name in ("_site", "_known", "_kept"))
+    often = cut_lineage(boilerplate_lines(docs, site, ratio)).select(F.col("site").alias(own), F.col("lines").alias(known))
+    lines = F.split("text", "\n")
+    stays = F.filter(lines, lambda x: (F.trim(x) == "") | ~F.array_contains(known, _line_hash(x)))
+    out = docs.withColumn(own, _site(site)).join(often, own, "left").withColumn(kept, F.when(F.col(known).isNotNull(), stays))
+    count = F.coalesce(F.size(lines) - F.size(kept), F.lit(0))
+    text = F.when(count > 0, F.array_join(kept, "\n")).otherwise(F.col("text")).alias("text")
+    return out.select(*[text if c == "text" else F.col(f"`{c}`") for c in docs.drop(dropped).columns], count.alias(dropped))
 
 
 def documents_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents, their site's boilerplate lines removed."""
-    return drop_boilerplate(read_documents(spark, data_dir)).withColumnRenamed("_dropped", "dropped_lines")
+    return drop_boilerplate(read_documents(spark, data_dir), dropped="dropped_lines")

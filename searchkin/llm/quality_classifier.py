@@ -23,8 +23,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
-from searchkin.llm.corpus import read_documents, read_labels
+from searchkin.llm.corpus import free_name, read_documents, read_labels
 from searchkin.llm.textarrays import byte_values, joined_bytes, slices, span_hashes
 
 BUCKETS = 1 << 14
@@ -145,16 +146,19 @@ def fit(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> QualityMode
     return train(found, np.array([r.quality for r in rows], dtype=np.int64), counts.get(1, 0) / max(sum(counts.values()), 1))
 
 
-def score_documents(docs: DataFrame, model: QualityModel) -> DataFrame:
-    """``docs`` with ``_score``, from 0 to 1; higher means better."""
+def score_documents(docs: DataFrame, model: QualityModel, score: str = "_score") -> DataFrame:
+    """``docs`` with ``score``, from 0 to 1; higher means better. A column already called so is replaced."""
+    docs = docs.drop(score)
+    text, names = docs.columns.index("text"), [*docs.columns, score]
     sent = docs.sparkSession.sparkContext.broadcast(model)
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield batch.append_column("_score", pa.array(sent.value.scores(batch.column("text"))))
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(sent.value.scores(batch.column(text)))], names=names)
 
-    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
-    return docs.mapInArrow(score, f"{columns}, _score double")
+    # Spark finds no column with a dot in its name here, so the columns go in by number.
+    numbered = docs.toDF(*[str(k) for k in range(len(docs.columns))])
+    return numbered.mapInArrow(scored, StructType([*docs.schema.fields, StructField(score, DoubleType())]))
 
 
 def is_held_out() -> Column:
@@ -165,7 +169,8 @@ def is_held_out() -> Column:
 def accepted_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents that score at least :data:`ACCEPTED`, all columns as they are."""
     model = fit(docs, labels.filter(~is_held_out()))
-    return score_documents(docs, model).filter(F.col("_score") >= ACCEPTED).drop("_score")
+    score = free_name(docs, "_score")
+    return score_documents(docs, model, score).filter(F.col(score) >= ACCEPTED).drop(score)
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:

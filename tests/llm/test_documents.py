@@ -11,10 +11,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from searchkin.llm.decision_lists import judge_documents, text_statistics
 from searchkin.llm.decontamination import overlaps, without_overlaps
 from searchkin.llm.jaccard_join import similar_groups
-from searchkin.llm.license_scan import scan_licenses, signature_rules
+from searchkin.llm.license_scan import detect, scan_licenses, signature_rules
 from searchkin.llm.line_dedup import drop_boilerplate
 from searchkin.llm.lm_scoring import entropy_differences
 from searchkin.llm.quality_classifier import ACCEPTED, accepted_documents, fit, score_documents
@@ -207,3 +208,35 @@ def test_being_counted_makes_no_text_likelier(documents):
     scores = {r.doc_id: r.score for r in entropy_differences(docs, docs.filter("doc_id % 3 = 1")).collect()}
     inside, outside, other = (np.mean([x for i, x in scores.items() if i % 3 == k]) for k in (1, 2, 0))
     assert abs(inside - outside) < 0.05 < other - outside
+
+
+def test_columns_with_clashing_names_stay(spark, documents):
+    names = ["_site", "_known", "_kept", "_lines", "_dropped", "_Score", "with.dot"]
+    docs = documents([(k, f"site menu\npage {k}", "s") for k in range(20)]).select("*", *[F.lit(n).alias(n) for n in names])
+    none = spark.createDataFrame([], "doc_id long, quality int")
+    out = corpus_pipeline.drop_boilerplate_lines(spark, docs, "")
+    assert out.columns == docs.columns and accepted_documents(docs, none).columns == docs.columns
+    accepted_documents(docs, none).collect()
+    rows = out.collect()
+    assert sorted(r.text for r in rows) == sorted(f"page {k}" for k in range(20))
+    assert all(r[n] == n for r in rows for n in names)
+    assert all(r._dropped == 1 for r in drop_boilerplate(docs).collect())
+
+
+def test_boilerplate_of_empty_table_and_repeated_rows(documents, odd):
+    assert drop_boilerplate(documents([])).count() == 0
+    assert drop_boilerplate(odd).count() == odd.count()
+
+
+def test_notices_inside_others_equal_brute_force():
+    """Made-up runs of notices that contain one another."""
+    parts = ["licensed under the ", "mit license", "apache license version 2.0", "gnu general public license", " all rights reserved", " cc by ", ", ", " the "]
+    pick = random.Random(3)
+    for _ in range(50):
+        text = "".join(pick.choices(parts, k=40))
+        found = [(m.start(), m.end(), r) for r in signature_rules() if r.keyword in text for m in r.pattern.finditer(text)]
+        kept = []
+        for start, end, rule in sorted(found, key=lambda x: (-x[2].priority, x[0] - x[1], x[0])):
+            if rule.base or not any(a <= start and end <= b for a, b, other in kept if not other.base):
+                kept.append((start, end, rule))
+        assert detect(text) == kept
