@@ -90,7 +90,7 @@ def merge_into_search_table(log: DataFrame, table_path: str, quarantine_path: st
             fresh = rows.join(seen, (rows.record_id == seen.record_id)
                               & rows.event_date.eqNullSafe(seen.event_date), "left_anti")
         added = fresh.count()
-        if added:
+        if added or old is None:
             fresh.write.mode("append").partitionBy("event_date").parquet(table_path)
         bad = quarantine_rows(log)
         old_bad = _existing(spark, quarantine_path, QUARANTINE)
