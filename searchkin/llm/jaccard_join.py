@@ -38,6 +38,8 @@ WORDS = 5
 PERCENT = 80
 #: How many of the most frequent n-grams the global order puts last. It bounds a table sent to all tasks and changes only the cost.
 FREQUENT = 1 << 17
+#: Up to how many compared texts their ids go to all tasks, so that no other text is shuffled. It changes only the cost.
+SENT_IDS = 1 << 21
 _COUNTED = 1 << 22
 _PLACES = np.random.default_rng(7).integers(1, 1 << 62, 64, dtype=np.uint64) | np.uint64(1)
 
@@ -152,7 +154,9 @@ def _leaves_enough(place: str, size: str, other: str, percent: int) -> str:
 def verified(docs: DataFrame, described: DataFrame, pairs: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
     """Those pairs ``a, b`` of set keys whose full sets reach the threshold."""
     keys = pairs.select(F.col("a").alias("key")).union(pairs.select("b")).distinct()
-    chosen = described.filter("found is null").groupBy("key").agg(F.min("doc_id").alias("doc_id")).join(keys, "key", "left_semi")
+    chosen = cut_lineage(described.filter("found is null").groupBy("key").agg(F.min("doc_id").alias("doc_id")).join(keys, "key", "left_semi"))
+    if chosen.count() <= SENT_IDS:
+        chosen = F.broadcast(chosen)
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -203,7 +207,8 @@ def similar_groups(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     described = cut_lineage(describe_sets(docs, words))
-    columns = leading_columns(docs, frequent_shingles(described), words, percent).distinct()
+    # Dealt out by n-gram first, so that one shuffle serves the distinct and the counts.
+    columns = leading_columns(docs, frequent_shingles(described), words, percent).repartition("gram").distinct()
     in_column = Window.partitionBy("gram")
     columns = columns.withColumn("texts", F.count("*").over(in_column)).filter("texts > 1")
     columns = cut_lineage(columns.withColumn("centre", F.sum("texts").over(Window.partitionBy("key"))).drop("texts").withColumn("component", F.col("key")))

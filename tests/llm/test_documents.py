@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from searchkin.llm import jaccard_join
 from searchkin.llm.decision_lists import judge_documents, text_statistics
 from searchkin.llm.decontamination import overlaps, without_overlaps
 from searchkin.llm.jaccard_join import similar_groups
@@ -240,3 +241,22 @@ def test_notices_inside_others_equal_brute_force():
             if rule.base or not any(a <= start and end <= b for a, b, other in kept if not other.base):
                 kept.append((start, end, rule))
         assert detect(text) == kept
+
+
+def test_similar_groups_shuffle_no_texts(spark, monkeypatch):
+    # Made-up texts: two near copies and one of its own.
+    words = [f"w{i}" for i in range(60)]
+    docs = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(words[:-1] + ["x"])), (3, "a b c d e f")], "doc_id long, text string")
+    plans, cut = [], jaccard_join.cut_lineage
+    monkeypatch.setattr(jaccard_join, "cut_lineage", lambda df: plans.append(df._jdf.queryExecution().executedPlan().toString()) or cut(df))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = {r.doc_id: r.component_id for r in similar_groups(docs).collect()}
+        assert found == {1: 1, 2: 1, 3: 3}
+        assert not any("SortMergeJoin [doc_id" in plan for plan in plans)
+        monkeypatch.setattr(jaccard_join, "SENT_IDS", 0)
+        assert {r.doc_id: r.component_id for r in similar_groups(docs).collect()} == found
+        assert any("SortMergeJoin [doc_id" in plan for plan in plans)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
