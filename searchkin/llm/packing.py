@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from searchkin.llm.corpus import read_documents
+from searchkin.llm.textarrays import slices
 from searchkin.llm.tokenizer import encoder, vocabulary_path
 from searchkin.session import cut_lineage
 
@@ -33,6 +34,8 @@ SEQUENCE = 1024
 END_ID = 0
 #: Lengths are planned in steps of this many tokens.
 GRAIN = 8
+#: About how much text a task encodes at once, which bounds its memory.
+ENCODED_BYTES = 2 << 20
 
 PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long, part int, class int, place long"
 
@@ -144,29 +147,30 @@ def cut_documents(docs: DataFrame, vocabulary: str, sequence: int = SEQUENCE, en
         part = TaskContext.get().partitionId()
         seen = np.zeros(sequence // grain + 2, dtype=np.int64)
         for batch in batches:
-            ids, at = encode(batch.column("text"))
-            tokens = np.diff(at) + 1
-            full = np.insert(ids, at[1:], end_id).astype("<u4")
-            first = np.cumsum(tokens) - tokens
-            n = -(-tokens // sequence)
-            doc = np.repeat(np.arange(len(tokens)), n)
-            start = (np.arange(len(doc)) - np.repeat(np.cumsum(n) - n, n)) * sequence
-            length = np.minimum(sequence, tokens[doc] - start)
-            kind = -(-length // grain)
-            order = np.argsort(kind, kind="stable")
-            counts = np.bincount(kind, minlength=len(seen))
-            place = np.empty(len(kind), dtype=np.int64)
-            place[order] = np.arange(len(kind)) - np.repeat(np.cumsum(counts) - counts, counts)
-            place += seen[kind]
-            seen += counts
-            ends = np.append(0, np.cumsum(length * 4)).astype(np.int64)
-            raw = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(doc), [None, pa.py_buffer(ends), pa.py_buffer(full)])
-            for i in range(0, len(doc), 4096):
-                to = slice(i, i + 4096)
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id").take(pa.array(doc[to])), pa.array(start[to]), pa.array(length[to]), raw[to].cast(pa.binary()), pa.array(tokens[doc[to]]), pa.array(np.full(len(doc[to]), part, np.int32)), pa.array(kind[to].astype(np.int32)), pa.array(place[to])],
-                    names=["doc_id", "start", "length", "ids", "doc_tokens", "part", "class", "place"],
-                )
+            for row, texts in slices(batch.column("text"), ENCODED_BYTES):
+                ids, at = encode(texts)
+                tokens = np.diff(at) + 1
+                full = np.insert(ids, at[1:], end_id).astype("<u4")
+                first = np.cumsum(tokens) - tokens
+                n = -(-tokens // sequence)
+                doc = np.repeat(np.arange(len(tokens)), n)
+                start = (np.arange(len(doc)) - np.repeat(np.cumsum(n) - n, n)) * sequence
+                length = np.minimum(sequence, tokens[doc] - start)
+                kind = -(-length // grain)
+                order = np.argsort(kind, kind="stable")
+                counts = np.bincount(kind, minlength=len(seen))
+                place = np.empty(len(kind), dtype=np.int64)
+                place[order] = np.arange(len(kind)) - np.repeat(np.cumsum(counts) - counts, counts)
+                place += seen[kind]
+                seen += counts
+                ends = np.append(0, np.cumsum(length * 4)).astype(np.int64)
+                raw = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(doc), [None, pa.py_buffer(ends), pa.py_buffer(full)])
+                for i in range(0, len(doc), 4096):
+                    to = slice(i, i + 4096)
+                    yield pa.RecordBatch.from_arrays(
+                        [batch.column("doc_id").slice(row, len(texts)).take(pa.array(doc[to])), pa.array(start[to]), pa.array(length[to]), raw[to].cast(pa.binary()), pa.array(tokens[doc[to]]), pa.array(np.full(len(doc[to]), part, np.int32)), pa.array(kind[to].astype(np.int32)), pa.array(place[to])],
+                        names=["doc_id", "start", "length", "ids", "doc_tokens", "part", "class", "place"],
+                    )
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).mapInArrow(pieces, PIECES)
 
