@@ -1,22 +1,26 @@
 """Learn keyword vectors from what users search together, spread over the cluster.
 
 Keywords that stand near each other in users' lists, or near the same others, are
-related. The co-occurrence counts make a random walk over keywords; its slowest
+related. Co-occurrence makes a random walk over keywords; its slowest
 directions are the vectors. They are found by subspace iteration: every keyword starts
 at random, moves half-way to the mean of its contexts, and the whole cloud is then
-spread out again so that its axes stay apart. One step is a join of the counts with the
-vectors and a sum per keyword. After a few steps, keywords used alike lie together,
-while groups that never meet stay where chance put them.
+spread out again so that its axes stay apart. After a few steps, keywords used alike lie
+together, while groups that never meet stay where chance put them.
 
-Neither the vocabulary nor the counts are ever in one place: the driver sees the 27
+The lists stay as they are and are dealt out to shelves of about ``SHELF`` keywords. In a
+step, each shelf gets the vectors of its own keywords once, and returns one sum for each.
+So a step moves less than the lists hold; pairs of keywords are never rows of a table.
+
+Neither the vocabulary nor the lists are ever in one place: the driver sees the 27
 moments of the cloud. Steps tell words apart by 64-bit hashes, so long queries cost no more
-than short ones; two words with the same hash, if there ever are any, share their vector. Sums are over whole numbers, which add up to the same in any
+than short ones; two words with the same hash, if there ever are any, share their vector. Sums over shelves are of whole numbers, which add up to the same in any
 order, so a refit with the same seed gives the same vectors on any cluster.
 """
 
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -27,6 +31,8 @@ WINDOW = 5
 #: Longer lists are cut into sentences of about this many keywords.
 SENTENCE = 1000
 STEPS = 5
+#: About how many listed keywords one task holds at once.
+SHELF = 1 << 18
 #: Parts of one that a moved coordinate is counted in.
 UNIT = 1e9
 
@@ -52,6 +58,29 @@ def context_counts(tokens: DataFrame, window: int = WINDOW, sentence: int = SENT
     return once.unionByName(once.select(F.col("context").alias("word"), F.col("word").alias("context"), "n"))
 
 
+def shelved_lists(tokens: DataFrame, sentence: int = SENTENCE, shelf: int = SHELF) -> DataFrame:
+    """One row per part of an owner's list: ``shelf``, ``list`` (a hash that orders them) and its ``words`` in order."""
+    lists = cut_long_lists(tokens, sentence).groupBy("owner", "part").agg(F.sort_array(F.collect_list(F.struct("position", "word"))).alias("words"))
+    lists = cut_lineage(lists.filter(F.size("words") > 1).select(F.xxhash64("owner", "part").alias("list"), F.col("words.word").alias("words")))
+    shelves = lists.agg(F.ceil(F.sum(F.size("words")) / shelf)).first()[0] or 1
+    return lists.select(F.pmod("list", F.lit(int(shelves))).cast("int").alias("shelf"), "list", "words")
+
+
+def _neighbour_sums(lists: pa.Table, window: int, known: np.ndarray | None = None, values: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """The words of a shelf, sorted, and for each the sum of ``values`` over all its contexts (without: how many it has)."""
+    lists = lists.sort_by("list")
+    sizes = lists["words"].combine_chunks().value_lengths().to_numpy()
+    each = np.repeat(np.arange(len(sizes)), sizes)
+    words, at = np.unique(lists["words"].combine_chunks().flatten().to_numpy(), return_inverse=True)
+    here = np.ones((len(at), 1)) if known is None else values[np.minimum(np.searchsorted(known, words), len(known) - 1)][at]
+    sums = np.zeros_like(here)
+    for k in range(1, window + 1):
+        pair = ((each[k:] == each[:-k]) & (at[k:] != at[:-k]))[:, None]
+        sums[:-k] += here[k:] * pair
+        sums[k:] += here[:-k] * pair
+    return words, np.column_stack([np.bincount(at, sums[:, i], len(words)) for i in range(sums.shape[1])])
+
+
 def _random_axis(i: int, seed: int) -> Column:
     """Between -1 and 1, from the word's hash and the seed alone."""
     return F.xxhash64("word", F.lit(seed), F.lit(i)) / F.lit(2.0**63)
@@ -64,8 +93,12 @@ def _spread(cloud: DataFrame, dim: int) -> list[Column]:
     """
     x = [axis("vector", i) for i in range(dim)]
     products = [x[i] * x[j] for i in range(dim) for j in range(i + 1)]
-    moments = cloud.agg(F.sum("degree"), *[F.sum((F.col("degree") * m).cast("decimal(28,9)")) for m in [*x, *products]]).first()
-    total, *sums = (float(m) for m in moments)
+    sums = []
+    for m in [*x, *products]:
+        met = F.col("degree") * m
+        sums += [F.sum(F.floor(met)), F.sum(F.floor((met - F.floor(met)) * UNIT + 0.5))]
+    total, *sums = cloud.agg(F.sum("degree"), *sums).first()
+    sums = [whole + rest / UNIT for whole, rest in zip(sums[::2], sums[1::2])]
     mean = np.array(sums[:dim]) / total
     square = np.zeros((dim, dim))
     square[np.tril_indices(dim)] = np.array(sums[dim:]) / total
@@ -84,17 +117,34 @@ def fit_keyword_vectors(tokens: DataFrame, seed: int, dim: int = DIM, window: in
     random start. The result is a written table of float32 values.
     """
     words = tokens.select(F.col("word").alias("name"), F.xxhash64("word").alias("word")).distinct()
-    counts = cut_lineage(context_counts(tokens.select("owner", "position", F.xxhash64("word").alias("word")), window, sentence))
+    lists = cut_lineage(shelved_lists(tokens.select("owner", "position", F.xxhash64("word").alias("word")), sentence))
+
+    def degrees(lists: pa.Table) -> pa.Table:
+        words, n = _neighbour_sums(lists, window)
+        met = n[:, 0] > 0
+        return pa.table([lists["shelf"][:1].take(pa.array(np.zeros(met.sum(), np.int64))), pa.array(words[met]), pa.array(n[met, 0].astype(np.int64))], names=["shelf", "word", "degree"])
+
+    def pull(lists: pa.Table, places: pa.Table) -> pa.Table:
+        if not len(places):  # lists of one repeated word
+            return pa.table([pa.array([], pa.int64())] * (dim + 1), names=["word", *axes])
+        places = places.sort_by("word")
+        known, at = places["word"].to_numpy(), places["at"].combine_chunks().flatten().to_numpy().reshape(-1, dim)
+        words, sums = _neighbour_sums(lists, window, known, at)
+        mine = np.isin(words, known)
+        moved = np.rint(sums[mine] / places["degree"].to_numpy()[:, None] * UNIT).astype(np.int64)
+        return pa.table([pa.array(words[mine]), *map(pa.array, moved.T)], names=["word", *axes])
+
+    axes = [f"m{i}" for i in range(dim)]
     start = F.array(*[_random_axis(i, seed) for i in range(dim)])
-    cloud = cut_lineage(counts.groupBy("word").agg(F.sum("n").alias("degree")).withColumn("vector", start))
-    links = cut_lineage(counts.join(cloud.select("word", "degree"), "word").select("word", "context", (F.col("n") / F.col("degree")).alias("share")))
+    met = lists.groupBy("shelf").applyInArrow(degrees, "shelf int, word long, degree long")
+    cloud = cut_lineage(met.groupBy("word").agg(F.sum("degree").alias("degree"), F.collect_list("shelf").alias("shelves")).withColumn("vector", start))
     for _ in range(0 if cloud.isEmpty() else steps):
-        pulls = [F.sum((F.col("share") * axis("at", i) * UNIT).cast("long")) / UNIT for i in range(dim)]
-        places = cloud.select(F.col("word").alias("context"), F.col("vector").alias("at"))
-        moved = links.join(places, "context").groupBy("word").agg(F.array(*pulls).alias("mean"))
+        places = cloud.select(F.explode("shelves").alias("shelf"), "word", "degree", F.col("vector").alias("at"))
+        moved = lists.groupBy("shelf").cogroup(places.groupBy("shelf")).applyInArrow(pull, f"word long, {', '.join(f'{m} long' for m in axes)}")
+        moved = moved.groupBy("word").agg(F.array(*[F.sum(m) / UNIT for m in axes]).alias("mean"))
         halfway = F.array(*[(axis("vector", i) + axis("mean", i)) / 2 for i in range(dim)])
-        cloud = cut_lineage(cloud.join(moved, "word").select("word", "degree", halfway.alias("vector")))
-        cloud = cloud.select("word", "degree", F.array(*_spread(cloud, dim)).alias("vector"))
+        cloud = cut_lineage(cloud.join(moved, "word").select("word", "degree", "shelves", halfway.alias("vector")))
+        cloud = cloud.select("word", "degree", "shelves", F.array(*_spread(cloud, dim)).alias("vector"))
     words = words.join(cloud.select("word", F.col("vector").alias("found")), "word", "left")
     found = F.when(F.exists("found", lambda x: x != 0), F.col("found")).otherwise(start)
     words = words.select("name", found.alias("vector"))

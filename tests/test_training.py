@@ -6,6 +6,7 @@ import random
 
 import numpy as np
 
+from searchkin.operators import training
 from searchkin.operators.training import context_counts, cut_long_lists, fit_keyword_vectors
 
 TOKENS = "owner string, position long, word string"
@@ -68,3 +69,18 @@ def test_words_without_contexts_and_empty_input(spark):
     lone = fit_keyword_vectors(spark.createDataFrame([("a", 1, "x"), ("b", 1, "y")], TOKENS), seed=1).collect()
     assert {r.word for r in lone} == {"x", "y"} and lone[0].vector != lone[1].vector
     assert fit_keyword_vectors(spark.createDataFrame([], TOKENS), seed=1).count() == 0
+
+
+def test_a_step_sends_each_shelf_its_own_words_once(spark, monkeypatch):
+    # 3 lists of 600 words: counts of pairs would be about ten rows for each word of a list.
+    tokens = spark.createDataFrame([(f"u{u}", i, f"w{i * (u + 1) % 601}") for u in range(3) for i in range(600)], TOKENS)
+    whole = {r.word: r.vector for r in fit_keyword_vectors(tokens, seed=3).collect()}
+    written, cut = [], training.cut_lineage
+    monkeypatch.setattr(training, "SHELF", 1)
+    monkeypatch.setattr(training, "cut_lineage", lambda df: written.append(cut(df)) or written[-1])
+    shelved = training.shelved_lists(tokens, shelf=600)
+    assert shelved.select("shelf").distinct().count() <= 3
+    dealt = {r.word: r.vector for r in fit_keyword_vectors(tokens, seed=3).collect()}
+    assert dealt.keys() == whole.keys()
+    assert max(np.abs(np.subtract(dealt[w], whole[w])).max() for w in whole) < 1e-5
+    assert max(df.count() for df in written) <= 601
