@@ -52,3 +52,14 @@ def test_probes_at_one_spot_are_searched_once(spark, users, monkeypatch):
     want = [(i, rank + 1, u, d) for i in range(50) for rank, (d, u) in enumerate(near)]
     assert_same_rows([tuple(r) for r in nb.knn_join(probes, df, 2, dim=3).collect()], want)
     assert searched == [1]
+
+
+@pytest.mark.parametrize("shift", [0.0, 1e6, 1e200])
+def test_near_pairs_equal_brute_force_at_any_distance_from_zero(shift):
+    pick = np.random.default_rng(5)
+    places = np.column_stack([pick.integers(0, 2, 300), shift + pick.integers(0, 6, (300, 3)) * max(shift * 1e-9, 1.0)]).astype(float)
+    reach = np.full(300, 2 * max(shift * 1e-9, 1.0))
+    with np.errstate(over="ignore"):
+        want = {(i, j) for i in range(300) for j in range(300) if places[i, 0] == places[j, 0] and _distance(places[i, 1:], places[j, 1:]) <= reach[i]}
+    found = [(i, j) for of, key, _ in regions._pairs_within(places, places, reach) for i, j in zip(of.tolist(), key.tolist())]
+    assert len(found) == len(want) and set(found) == want
