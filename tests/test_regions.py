@@ -63,3 +63,12 @@ def test_near_pairs_equal_brute_force_at_any_distance_from_zero(shift):
         want = {(i, j) for i in range(300) for j in range(300) if places[i, 0] == places[j, 0] and _distance(places[i, 1:], places[j, 1:]) <= reach[i]}
     found = [(i, j) for of, key, _ in regions._pairs_within(places, places, reach) for i, j in zip(of.tolist(), key.tolist())]
     assert len(found) == len(want) and set(found) == want
+
+
+def test_radius_pairs_over_many_regions(users, monkeypatch):
+    monkeypatch.setattr(regions, "REGION_KEYS", 16)
+    monkeypatch.setattr(regions, "PAIRED_PROBES", 20)
+    rows, df = users
+    want = [(u, v, _distance(a, b)) for u, a, _ in rows for v, b, _ in rows if u < v and _distance(a, b) < 2.0]
+    monkeypatch.setattr(nb, "within_pairs", None)  # no probe is copied to grid cells
+    assert_same_rows([tuple(r) for r in nb.radius_self_join(df, 2.0, dim=3).collect()], want)
