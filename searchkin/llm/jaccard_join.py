@@ -9,7 +9,8 @@ losing a link:
   its first ``n - required + 1`` in a fixed global order. Only these columns enter.
   N-grams that many texts share come last in the order.
 * A pair whose count, plus all that lies outside those columns, stays below the
-  bound given by both sizes is dropped before the full sets are compared.
+  bound given by both sizes is dropped before the full sets are compared. So is one
+  whose outlines of 2048 bits show that too many n-grams differ.
 
 The first products link each group only with the leading text that it shares most
 columns with, which joins large groups of near copies at linear cost. The last covers
@@ -41,6 +42,8 @@ FREQUENT = 1 << 17
 #: Up to how many compared texts their ids go to all tasks, so that no other text is shuffled. It changes only the cost.
 SENT_IDS = 1 << 21
 _COUNTED = 1 << 22
+#: Bits of an outline, as a power of two.
+_OUTLINE = 11
 _PLACES = np.random.default_rng(7).integers(1, 1 << 62, 64, dtype=np.uint64) | np.uint64(1)
 
 
@@ -151,12 +154,52 @@ def _leaves_enough(place: str, size: str, other: str, percent: int) -> str:
     return f"{100 + percent} * ({size} - {place}) >= {percent} * ({size} + {other})"
 
 
-def verified(docs: DataFrame, described: DataFrame, pairs: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
-    """Those pairs ``a, b`` of set keys whose full sets reach the threshold."""
+def _compared_texts(docs: DataFrame, described: DataFrame, pairs: DataFrame) -> DataFrame:
+    """``key, text`` of one document for each set key in the pairs ``a, b``."""
     keys = pairs.select(F.col("a").alias("key")).union(pairs.select("b")).distinct()
     chosen = cut_lineage(described.filter("found is null").groupBy("key").agg(F.min("doc_id").alias("doc_id")).join(keys, "key", "left_semi"))
     if chosen.count() <= SENT_IDS:
         chosen = F.broadcast(chosen)
+    return docs.select("doc_id", "text").join(chosen, "doc_id").select("key", "text")
+
+
+def _with_both(pairs: DataFrame, sets: DataFrame, column: str) -> DataFrame:
+    """The pairs ``a, b`` with the ``column`` of both sets as ``x`` and ``y``."""
+    left = pairs.select("a", "b").join(sets.select(F.col("key").alias("a"), F.col(column).alias("x")), "a")
+    return left.join(sets.select(F.col("key").alias("b"), F.col(column).alias("y")), "b").select("a", "b", "x", "y")
+
+
+def outline(grams: np.ndarray) -> np.ndarray:
+    """For each of 2048 ranges of hashes, whether an odd number of n-grams lies in it, as bytes.
+
+    A bit in which two outlines differ stands for at least one n-gram that only one of both sets has.
+    """
+    return np.packbits(np.bincount((grams >> np.uint64(64 - _OUTLINE)).astype(np.int64), minlength=1 << _OUTLINE) & 1)
+
+
+def alike_in_outline(docs: DataFrame, described: DataFrame, pairs: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
+    """The pairs ``a, b`` of set keys without those whose outlines rule the threshold out."""
+
+    def outlines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [np.int64(len(x)).tobytes() + outline(x).tobytes() for x in shingle_sets(batch.column("text"), words)]
+            yield pa.RecordBatch.from_arrays([batch.column("key"), pa.array(found, pa.binary())], names=["key", "outline"])
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keep = []
+            for x, y in zip(batch.column("x"), batch.column("y")):
+                x, y = np.frombuffer(x.as_buffer(), np.int64), np.frombuffer(y.as_buffer(), np.int64)
+                both, differ = int(x[0] + y[0]), int(np.bitwise_count(x[1:] ^ y[1:]).sum())
+                keep.append((100 + percent) * (both - differ) >= 2 * percent * both)
+            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+
+    found = cut_lineage(_compared_texts(docs, described, pairs).mapInArrow(outlines, "key long, outline binary"))
+    return _with_both(pairs, found, "outline").mapInArrow(compare, "a long, b long")
+
+
+def verified(docs: DataFrame, described: DataFrame, pairs: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
+    """Those pairs ``a, b`` of set keys whose full sets reach the threshold."""
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -173,9 +216,8 @@ def verified(docs: DataFrame, described: DataFrame, pairs: DataFrame, words: int
                 keep.append(100 * shared >= percent * (len(x) + len(y) - shared))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    grams = cut_lineage(docs.select("doc_id", "text").join(chosen, "doc_id").select("key", "text").mapInArrow(sets, "key long, grams binary"))
-    left = pairs.select("a", "b").join(grams.select(F.col("key").alias("a"), F.col("grams").alias("x")), "a")
-    return left.join(grams.select(F.col("key").alias("b"), F.col("grams").alias("y")), "b").select("a", "b", "x", "y").mapInArrow(compare, "a long, b long")
+    grams = cut_lineage(_compared_texts(docs, described, pairs).mapInArrow(sets, "key long, grams binary"))
+    return _with_both(pairs, grams, "grams").mapInArrow(compare, "a long, b long")
 
 
 def _labelled(columns: DataFrame, groups: DataFrame) -> DataFrame:
@@ -191,9 +233,10 @@ def _nearest_leads(columns: DataFrame, tried: DataFrame, percent: int) -> DataFr
     their own, that is the unchanged one. The leading text of the next smaller band counts too.
     """
     banded = columns.withColumn("band", F.floor(F.log(F.col("size").cast("double")) / F.log(F.lit(100 / percent))))
-    leads = banded.groupBy("gram", "band").agg(F.max(F.struct("centre", "key", "component", "size")).alias("lead"))
-    leads = leads.union(leads.select("gram", F.col("band") + 1, "lead"))
-    pairs = banded.join(leads, ["gram", "band"]).filter(f"component <> lead.component and 100 * least(size, lead.size) >= {percent} * greatest(size, lead.size)")
+    by_size, text = Window.partitionBy("gram").orderBy("band"), F.struct("centre", "key", "component", "size")
+    leads = F.array(F.max(text).over(by_size.rangeBetween(0, 0)), F.max(text).over(by_size.rangeBetween(-1, -1)))
+    pairs = banded.withColumn("leads", leads).withColumn("lead", F.explode("leads"))
+    pairs = pairs.filter(f"component <> lead.component and 100 * least(size, lead.size) >= {percent} * greatest(size, lead.size)")
     pairs = pairs.select("component", F.least("key", "lead.key").alias("a"), F.greatest("key", "lead.key").alias("b"), F.col("size").alias("m"), F.col("lead.size").alias("n"))
     shared = pairs.groupBy("component", "a", "b").agg(F.count("*").alias("shared"), F.max("m").alias("m"), F.max("n").alias("n")).filter(_may_reach(percent))
     best = shared.join(tried, ["a", "b"], "left_anti").groupBy("component").agg(F.max(F.struct("shared", "a", "b")).alias("best"))
@@ -232,6 +275,7 @@ def similar_groups(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
     more = more.groupBy("a", "b", "m", "n").agg(F.count("*").alias("shared"), F.min("after_a").alias("after_a"), F.min("after_b").alias("after_b"))
     more = cut_lineage(more.filter(f"{100 + percent} * (shared + least(after_a, after_b)) >= {percent} * (m + n)"))
     if not more.isEmpty():
+        more = cut_lineage(alike_in_outline(docs, described, more, words, percent))
         links = cut_lineage(links.union(verified(docs, described, more, words, percent)))
     groups = connected_components(links)
 

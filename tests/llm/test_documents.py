@@ -260,3 +260,15 @@ def test_similar_groups_shuffle_no_texts(spark, monkeypatch):
         assert any("SortMergeJoin [doc_id" in plan for plan in plans)
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_unrelated_texts_that_share_ngrams_are_not_compared_in_full(documents):
+    pick = random.Random(5)
+    text, other, shared = sentence(pick, 300).split(), sentence(pick, 280), sentence(pick, 20)
+    edited = text[:100] + ["changed"] + text[101:200] + ["changed"] + text[201:]
+    docs = documents([(1, " ".join(text) + " " + shared), (2, " ".join(edited) + " " + shared), (3, other + " " + shared)])
+    described = jaccard_join.describe_sets(docs)
+    key = {r.doc_id: r.key for r in described.filter("found is null").collect()}
+    pairs = docs.sparkSession.createDataFrame([(key[1], key[2]), (key[1], key[3]), (key[2], key[3])], "a long, b long")
+    left = jaccard_join.alike_in_outline(docs, described, pairs).collect()
+    assert [(r.a, r.b) for r in left] == [(key[1], key[2])]
