@@ -10,7 +10,7 @@ losing a link:
   N-grams that many texts share come last in the order.
 * A pair whose count, plus all that lies outside those columns, stays below the
   bound given by both sizes is dropped before the full sets are compared. So is one
-  whose outlines of 2048 bits show that too many n-grams differ.
+  whose outlines of 4096 bits show that too many n-grams differ.
 
 The first products link each group only with the leading text that it shares most
 columns with, which joins large groups of near copies at linear cost. The last covers
@@ -43,7 +43,7 @@ FREQUENT = 1 << 17
 SENT_IDS = 1 << 21
 _COUNTED = 1 << 22
 #: Bits of an outline, as a power of two.
-_OUTLINE = 11
+_OUTLINE = 12
 _PLACES = np.random.default_rng(7).integers(1, 1 << 62, 64, dtype=np.uint64) | np.uint64(1)
 
 
@@ -170,7 +170,7 @@ def _with_both(pairs: DataFrame, sets: DataFrame, column: str) -> DataFrame:
 
 
 def outline(grams: np.ndarray) -> np.ndarray:
-    """For each of 2048 ranges of hashes, whether an odd number of n-grams lies in it, as bytes.
+    """For each of 4096 ranges of hashes, whether an odd number of n-grams lies in it, as bytes.
 
     A bit in which two outlines differ stands for at least one n-gram that only one of both sets has.
     """
