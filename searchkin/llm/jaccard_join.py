@@ -67,6 +67,20 @@ def shingle_sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
                 yield mix(np.array([np.sum(hashes[a:b] * _PLACES[: b - a])], dtype=np.uint64) + np.uint64(b - a)) if b > a else grams[:0]
 
 
+def in_small_batches(batches: Iterator[pa.RecordBatch], most_bytes: int = 2 << 20) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about ``most_bytes`` of text, which bounds the n-grams that a task holds."""
+    for batch in batches:
+        for at, part in slices(batch.column("text"), most_bytes):
+            yield batch.slice(at, len(part))
+
+
+def found_often(grams: np.ndarray, least: int = 3) -> tuple[np.ndarray, np.ndarray]:
+    """The n-grams that occur ``least`` times or more, in order, and their counts. Sorts ``grams`` in place."""
+    grams.sort()
+    often = np.unique(grams[least - 1 :][grams[least - 1 :] == grams[: max(len(grams) - least + 1, 0)]])
+    return often, np.searchsorted(grams, often, side="right") - np.searchsorted(grams, often)
+
+
 def _key(grams: np.ndarray) -> int:
     """A 64-bit key of a set."""
     return int(mix(np.array([np.sum(mix(grams)) + np.uint64(len(grams))], dtype=np.uint64)).view(np.int64)[0])
@@ -79,12 +93,13 @@ def describe_sets(docs: DataFrame, words: int = WORDS) -> DataFrame:
         held, n_held, seen = [], 0, set()
 
         def often() -> pa.RecordBatch:
-            grams, counts = np.unique(np.concatenate([*held, np.zeros(0, np.uint64)]), return_counts=True)
-            most = counts >= 3
-            n = int(most.sum())
-            return pa.RecordBatch.from_arrays([pa.nulls(n, pa.int64()), pa.nulls(n, pa.int64()), pa.array(grams[most].view(np.int64)), pa.array(counts[most])], names=["doc_id", "n_shingles", "key", "found"])
+            together = np.concatenate([*held, np.zeros(0, np.uint64)])
+            held.clear()
+            grams, counts = found_often(together)
+            none = pa.nulls(len(grams), pa.int64())
+            return pa.RecordBatch.from_arrays([none, none, pa.array(grams.view(np.int64)), pa.array(counts)], names=["doc_id", "n_shingles", "key", "found"])
 
-        for batch in batches:
+        for batch in in_small_batches(batches):
             sizes, keys = [], []
             for grams in shingle_sets(batch.column("text"), words):
                 sizes.append(len(grams))
@@ -96,7 +111,7 @@ def describe_sets(docs: DataFrame, words: int = WORDS) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(keys, pa.int64()), pa.nulls(len(sizes), pa.int64())], names=["doc_id", "n_shingles", "key", "found"])
             if n_held > _COUNTED:
                 yield often()
-                held, n_held, seen = [], 0, set()
+                n_held, seen = 0, set()
         yield often()
 
     return docs.select("doc_id", "text").mapInArrow(scan, "doc_id long, n_shingles long, key long, found long")
@@ -119,7 +134,7 @@ def leading_columns(docs: DataFrame, frequent: np.ndarray, words: int = WORDS, p
         maybe = np.zeros(1 << 20, dtype=bool)
         maybe[often >> np.uint64(44)] = True
         seen = set()
-        for batch in batches:
+        for batch in in_small_batches(batches):
             grams, keys, sizes = [], [], []
             for found in shingle_sets(batch.column("text"), words):
                 key, n = _key(found), len(found)
@@ -202,22 +217,16 @@ def verified(docs: DataFrame, described: DataFrame, pairs: DataFrame, words: int
     """Those pairs ``a, b`` of set keys whose full sets reach the threshold."""
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [x.tobytes() for x in shingle_sets(batch.column("text"), words)]
-            yield pa.RecordBatch.from_arrays([batch.column("key"), pa.array(found, pa.binary())], names=["key", "grams"])
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keep = []
-            for x, y in zip(batch.column("x"), batch.column("y")):
-                x, y = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
-                x, y = (x, y) if len(x) < len(y) else (y, x)
-                shared = int(np.count_nonzero(y[np.minimum(np.searchsorted(y, x), len(y) - 1)] == x))
-                keep.append(100 * shared >= percent * (len(x) + len(y) - shared))
-            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
-
-    grams = cut_lineage(_compared_texts(docs, described, pairs).mapInArrow(sets, "key long, grams binary"))
-    return _with_both(pairs, grams, "grams").mapInArrow(compare, "a long, b long")
+        for batch in in_small_batches(batches):
+            found = list(shingle_sets(batch.column("text"), words))
+            ends = np.cumsum([0, *map(len, found)], dtype=np.int32)
+            grams = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(found).view(np.int64)))
+            yield pa.RecordBatch.from_arrays([batch.column("key"), grams], names=["key", "grams"])
+
+    grams = cut_lineage(_compared_texts(docs, described, pairs).mapInArrow(sets, "key long, grams array<long>"))
+    # Spark counts row by row, so that no batch of many pairs' full sets has to fit in memory.
+    counted = _with_both(pairs, grams, "grams").select("a", "b", F.size(F.array_intersect("x", "y")).cast("long").alias("shared"), (F.size("x").cast("long") + F.size("y")).alias("both"))
+    return counted.filter(f"{100 + percent} * shared >= {percent} * both").select("a", "b")
 
 
 def _labelled(columns: DataFrame, groups: DataFrame) -> DataFrame:

@@ -185,15 +185,14 @@ def pack_pieces(pieces: DataFrame, sequence: int = SEQUENCE, grain: int = GRAIN)
     histogram = {r["class"]: r["n"] for r in made.groupBy("class").agg(F.sum("made").alias("n")).collect()}
     plan = PackingPlan(histogram, sequence // grain)
 
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = plan.sequence_of(batch.column("class").to_numpy(), batch.column("rank").to_numpy())
-            yield batch.append_column("sequence_id", pa.array(found))
+    @F.arrow_udf("long")
+    def sequence_of(kind: pa.Array, rank: pa.Array) -> pa.Array:
+        return pa.array(plan.sequence_of(kind.to_numpy(), rank.to_numpy()))
 
     ranked = pieces.join(made.select("part", "class", F.coalesce("before", F.lit(0)).alias("before")), ["part", "class"])
     ranked = ranked.withColumn("rank", F.col("place") + F.col("before")).drop("before", "place", "part")
-    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in ranked.schema)
-    placed = ranked.mapInArrow(place, f"{columns}, sequence_id long")
+    # Only these two numbers go to Python. Batches with the token ids would take many times the memory.
+    placed = ranked.withColumn("sequence_id", sequence_of("class", "rank"))
     in_sequence = Window.partitionBy("sequence_id").orderBy(F.desc("class"), "rank")
     offset = F.coalesce(F.sum("length").over(in_sequence.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     return placed.withColumn("offset", offset).drop("class", "rank")

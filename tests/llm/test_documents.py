@@ -272,3 +272,24 @@ def test_unrelated_texts_that_share_ngrams_are_not_compared_in_full(documents):
     pairs = docs.sparkSession.createDataFrame([(key[1], key[2]), (key[1], key[3]), (key[2], key[3])], "a long, b long")
     left = jaccard_join.alike_in_outline(docs, described, pairs).collect()
     assert [(r.a, r.b) for r in left] == [(key[1], key[2])]
+
+
+def test_full_sets_are_compared_without_batches_of_pairs(documents):
+    pick = random.Random(5)
+    base = sentence(pick, 60).split()
+    docs = documents([(1, " ".join(base)), (2, " ".join([*base[:-1], "changed"])), (3, " ".join([*base[:30], *sentence(pick, 30).split()]))])
+    described = jaccard_join.describe_sets(docs)
+    key = {r.doc_id: r.key for r in described.filter("found is null").collect()}
+    pairs = docs.sparkSession.createDataFrame([(key[1], key[2]), (key[1], key[3])], "a long, b long")
+    near = jaccard_join.verified(docs, described, pairs)
+    assert [(r.a, r.b) for r in near.collect()] == [(key[1], key[2])]
+    # A batch of pairs sent to Python would hold thousands of full sets at once.
+    assert "InArrow" not in near._jdf.queryExecution().executedPlan().toString()
+
+
+def test_frequent_ngrams_are_counted_like_all():
+    grams = np.random.default_rng(3).integers(0, 400, 1000, dtype=np.uint64)
+    values, counts = np.unique(grams, return_counts=True)
+    often, found = jaccard_join.found_often(grams.copy())
+    assert often.tolist() == values[counts >= 3].tolist() and found.tolist() == counts[counts >= 3].tolist()
+    assert all(len(x) == 0 for n in range(3) for x in jaccard_join.found_often(np.arange(n, dtype=np.uint64)))

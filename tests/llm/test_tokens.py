@@ -72,6 +72,11 @@ def test_packed_pieces_hold_every_id_once(odd):
         assert one.length.sum() <= 1024
 
 
+def test_packing_sends_no_token_ids_back_to_python(documents):
+    plan = pack_documents(documents([(1, "some words")]))._jdf.queryExecution().executedPlan().toString()
+    assert "MapInArrow" not in plan and "ArrowEvalPython [sequence_of(class" in plan
+
+
 def test_empty_table_packs_to_nothing(documents):
     assert pack_documents(documents([])).count() == 0
 
