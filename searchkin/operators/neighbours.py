radius_join_l1: compare probes with fewer far points

Symptom: CPU time of the Manhattan radius join grew faster than its tables: 12.5 seconds for 100,000 users and 1,000 probes, 114 seconds for five times as many of both.
Evidence: 80 of the 114 seconds went into comparing probes and points that share a grid cell. Each probe was copied to all 64 cells of a box around it, each twice as wide as the radius, though the differences on all axes together must stay below the radius.
Fix: A probe goes only to cells whose differences from it add up to at most the radius. That leaves so few that the cells are narrower and hold fewer points.
Effect: at 1 GB of input CPU 487 -> 206 s, shuffle 0.10 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 30 -> 8 s, peak JVM execution memory of a task 170 -> 138 MB; at 6 GB of input CPU 12106 -> 3977 s, shuffle 1.10 -> 1.10 GB, spill 0.00 -> 0.00 GB, read 0.49 -> 0.49 GB, longest task 956 -> 291 s, peak JVM execution memory of a task 848 -> 650 MB; with hot keys, at 1 GB of input CPU 399 -> 238 s, shuffle 0.10 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 24 -> 9 s, peak JVM execution memory of a task 170 -> 138 MB.

@@ -9,7 +9,9 @@ distance filter then runs only on pairs that share a cell.
 Radius and box joins: a point within distance ``r`` of a probe differs by
 less than ``r`` on every axis (for L2 and L1 alike), so it lies in one of the
 cells the box ``[p - r, p + r]`` touches. With ``W = 2r`` a probe touches at
-most two cells per axis.
+most two cells per axis. For L1 the differences even add up to less than ``r``,
+which rules out most cells of the box, so that they can be narrower and hold fewer
+points: with ``W = 1.25r`` a probe goes to 50 cells on average, not to 64 wide ones.
 
 k nearest: points are cut into regions of about equal numbers. The k-th best
 candidate of a probe's own region bounds how far its neighbours can be, and the
@@ -164,31 +166,40 @@ def knn_self_join(points: DataFrame, k: int, id_col: str = "user_id",
 # ----------------------------------------------------------------- radius and box
 
 
-def _probe_span(probes: DataFrame, reach: float, width: float, dim: int) -> DataFrame:
-    """Copies of each probe for every cell its box of half-width ``reach`` touches."""
+def _probe_span(probes: DataFrame, reach: float, width: float, dim: int, summed: bool = False) -> DataFrame:
+    """Copies of each probe for every cell its box of half-width ``reach`` touches.
+
+    With ``summed``, only for cells whose differences from the probe add up to at most ``reach``.
+    """
     w = F.lit(width)
-    df = probes
+    df = probes.withColumn("_gap", F.lit(0.0)) if summed else probes
     for i in range(dim):
-        x = axis("pvec", i)
+        x, c = axis("pvec", i), F.col(f"c{i}")
         lo = F.floor((x - F.lit(reach)) / w - F.lit(EPS))
         hi = F.floor((x + F.lit(reach)) / w + F.lit(EPS))
         df = df.withColumn(f"c{i}", F.explode(F.sequence(lo, hi)))
-    return df
+        if summed:
+            own = F.floor(x / w)
+            apart = F.when(c < own, x - (c + 1) * w).when(c > own, c * w - x).otherwise(0.0)
+            slack = F.lit(EPS) * (w + F.abs(x))
+            df = df.withColumn("_gap", F.col("_gap") + F.greatest(apart - slack, F.lit(0.0))).filter(F.col("_gap") <= reach)
+    return df.drop("_gap")
 
 
 def within_pairs(probes: DataFrame, keys: DataFrame, reach: float, keep: Column,
                  measure: Column | None, partition_cols: Sequence[str] = (),
-                 dim: int = DIM) -> DataFrame:
+                 dim: int = DIM, summed: bool = False) -> DataFrame:
     """Pairs ``(pid, key)`` whose vectors share a cell and pass ``keep``.
 
-    ``reach`` bounds the per-axis difference of any pair that can pass.
+    ``reach`` bounds the per-axis difference of any pair that can pass; with
+    ``summed`` it bounds the sum of these differences.
     ``measure`` (if given) becomes the ``distance`` column.
     """
     part = list(partition_cols)
     if reach < 0:
         return probes.sparkSession.createDataFrame([], "pid string, key array<double>, distance double")
-    width = max(2.0 * reach, 1e-12)
-    span = _probe_span(probes.select(*part, "pid", "pvec"), reach, width, dim)
+    width = max(1.25 * reach if summed else 2.0 * reach, 1e-12)
+    span = _probe_span(probes.select(*part, "pid", "pvec"), reach, width, dim, summed)
     cells = _point_cells(keys.select(*part, "key"), F.lit(width), dim)
     pairs = cells.join(span, [*part, *_cells("c", dim)])
     cols = ["pid", "key"] + ([measure.alias("distance")] if measure is not None else [])
@@ -202,7 +213,7 @@ def radius_join(probes: DataFrame, points: DataFrame, r: float, metric: str = "l
     pr = (probes.filter(is_valid_vector("vector", dim))
           .select(F.col(probe_id).alias("pid"), F.col("vector").alias("pvec")))
     d = distance("pvec", "key", metric, dim)
-    pairs = within_pairs(pr, keys, r, d < F.lit(float(r)), d, (), dim)
+    pairs = within_pairs(pr, keys, r, d < F.lit(float(r)), d, (), dim, summed=metric == "l1")
     users = points.filter(is_valid_vector("vector", dim)).select(id_col, vector_key("vector", dim).alias("key"))
     return pairs.join(users, "key").select(F.col("pid").alias(probe_id), id_col, "distance")
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 from helpers import assert_matches_sql, assert_same_rows, duck
+from pyspark.sql import functions as F
 
 from searchkin.operators import neighbours as nb
 from searchkin.plans import embedding as embplans
@@ -70,6 +71,40 @@ def test_self_join_shared_vectors(spark):
     assert counts["u05"] == (12, 11) and counts["v"] == (12, 0)
 
 
+def _radius_tables(spark, probes, points):
+    return (spark.createDataFrame([(i, v) for i, v in enumerate(probes)], "probe_id long, vector array<double>"),
+            spark.createDataFrame([(f"u{i}", v) for i, v in enumerate(points)], "user_id string, vector array<double>"))
+
+
+@pytest.mark.parametrize("shift", [0.0, -3.0, 1e6, 1e15, 1e300])
+def test_l1_radius_join_at_the_edges_of_cells(spark, shift):
+    # Made-up points on and beside a lattice, so that many lie on an edge or just within the radius.
+    pick, step = np.random.default_rng(7), max(0.25, shift * 2.0 ** -50)
+    points = (shift + pick.integers(-4, 5, (150, 6)) * step * (pick.random((150, 6)) < 0.4)).tolist()
+    points += [points[0], None, [1.0] * 5, [float("nan")] * 6, [None] * 6]
+    r = 4 * step
+    good = [(i, v) for i, v in enumerate(points) if i < 151]
+    want = [(i, f"u{j}", d) for i, a in good for j, b in good if (d := sum(abs(x - y) for x, y in zip(a, b))) < r]
+    got = nb.radius_join(*_radius_tables(spark, points, points), r, "l1").collect()
+    assert len(want) > 300
+    assert_same_rows([tuple(x) for x in got], want)
+
+
+def test_l1_radius_join_compares_few_far_pairs(spark, monkeypatch):
+    # Made-up points, spread evenly over a box four times as wide as the radius.
+    pick = np.random.default_rng(8)
+    tables = _radius_tables(spark, pick.random((50, 6)).tolist(), pick.random((400, 6)).tolist())
+    search, compared = nb.within_pairs, []
+
+    def counted(probes, keys, reach, keep, measure, *rest, **more):
+        compared.append(search(probes, keys, reach, F.lit(True), None, *rest, **more).count())
+        return search(probes, keys, reach, keep, measure, *rest, **more)
+
+    monkeypatch.setattr(nb, "within_pairs", counted)
+    nb.radius_join(*tables, 0.25, "l1")
+    assert compared[0] < 50 * 400 / 10
+
+
 def _brute_knn(probe_rows, point_rows, k, exclude=None):
     ids = [p[0] for p in point_rows]
     mat = np.array([p[1] for p in point_rows])
