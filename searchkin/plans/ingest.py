@@ -47,18 +47,24 @@ def utc_date(ts) -> F.Column:
     return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(MICROS_PER_DAY)).cast("int"))
 
 
-def typed_rows(log: DataFrame) -> DataFrame:
-    """Good log lines in the search-table shape, one row per record id."""
-    return (log.filter(log_line_problem("line").isNull())
-            .select("record_id", log_user("line").alias("user_id"), log_query("line").alias("query"),
-                    "logged_at", "ingested_at", utc_date(F.col("logged_at")).alias("event_date"))
-            .dropDuplicates(["record_id"]))
+def checked_rows(log: DataFrame) -> DataFrame:
+    """Each log line's fields in the search-table shape, and for a bad line what was ``rejected``."""
+    fields = log.select("record_id", log_user("line").alias("user_id"), log_query("line").alias("query"),
+                        "logged_at", "ingested_at", "source_file", "line", log_line_problem("line").alias("reason"))
+    return fields.select("record_id", "user_id", "query", "logged_at", "ingested_at",
+                         utc_date(F.col("logged_at")).alias("event_date"),
+                         F.when(F.col("reason").isNotNull(), F.struct("source_file", "line", "reason")).alias("rejected"))
+
+
+def typed_rows(checked: DataFrame) -> DataFrame:
+    """Good lines of :func:`checked_rows` in the search-table shape; copies stay."""
+    return checked.filter(F.col("rejected").isNull()).select(*SEARCH_TABLE.fieldNames())
 
 
-def quarantine_rows(log: DataFrame) -> DataFrame:
-    return (log.withColumn("reason", log_line_problem("line"))
-            .filter(F.col("reason").isNotNull())
-            .select("record_id", "source_file", "line", "reason")
+def quarantine_rows(checked: DataFrame) -> DataFrame:
+    """Bad lines of :func:`checked_rows` with their reason, one row per record id."""
+    return (checked.filter(F.col("rejected").isNotNull())
+            .select("record_id", "rejected.*")
             .dropDuplicates(["record_id"]))
 
 
@@ -76,12 +82,13 @@ def merge_into_search_table(log: DataFrame, table_path: str, quarantine_path: st
     new bad rows are appended to the quarantine. Safe to rerun.
     """
     spark = log.sparkSession
-    rows = typed_rows(log).persist()
+    # Both tables are filled from these rows, so that the log is read once. A record id can have a good and a bad line.
+    checked = checked_rows(log).dropDuplicates(["record_id", "rejected"]).persist()
     try:
-        dates = [r.event_date for r in rows.select("event_date").distinct().collect()]
+        fresh = rows = typed_rows(checked)
         old = _existing(spark, table_path, SEARCH_TABLE)
-        fresh = rows
         if old is not None:
+            dates = [r.event_date for r in rows.select("event_date").distinct().collect()]
             known = [d for d in dates if d is not None]
             scope = F.col("event_date").isin(known) if known else F.lit(False)
             if any(d is None for d in dates):
@@ -92,14 +99,14 @@ def merge_into_search_table(log: DataFrame, table_path: str, quarantine_path: st
         added = fresh.count()
         if added or old is None:
             fresh.write.mode("append").partitionBy("event_date").parquet(table_path)
-        bad = quarantine_rows(log)
+        bad = quarantine_rows(checked)
         old_bad = _existing(spark, quarantine_path, QUARANTINE)
         if old_bad is not None:
             bad = bad.join(old_bad.select("record_id"), "record_id", "left_anti")
         bad.write.mode("append").parquet(quarantine_path)
         return added
     finally:
-        rows.unpersist()
+        checked.unpersist()
 
 
 def read_search_table(spark: SparkSession, table_path: str) -> DataFrame:

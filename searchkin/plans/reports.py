@@ -13,7 +13,7 @@ from searchkin.functions.vectors import is_valid_vector
 from searchkin.operators import keywords as kw
 from searchkin.operators import sittings
 from searchkin.plans import neighbours
-from searchkin.plans.ingest import typed_rows
+from searchkin.plans.ingest import checked_rows, typed_rows
 from searchkin.plans.keywords import _GOOD_LINES_SQL
 from searchkin.plans.points import _sql_valid
 from searchkin.session import cut_lineage
@@ -67,7 +67,7 @@ def daily_query_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     Late rows count under their own event date; rows without an event time
     form the null date.
     """
-    rows = typed_rows(read_table(spark, data_dir, "search_log"))
+    rows = typed_rows(checked_rows(read_table(spark, data_dir, "search_log"))).dropDuplicates(["record_id"])
     return (rows.groupBy("event_date", "query")
             .agg(F.count_distinct("user_id").alias("n_users"), F.count(F.lit(1)).alias("n_searches")))
 
